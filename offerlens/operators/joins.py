@@ -61,3 +61,26 @@ def skew_safe_join(big: DataFrame, small: DataFrame, big_key: str, small_key: st
     cold = _join(big.where(~is_hot | F.col(big_key).isNull()), small.where(~F.col(small_key).isin(hot)))
     warm = _join(big.where(is_hot), hot_side)
     return cold.unionByName(warm)
+
+
+def join_offers(events: DataFrame, offers: DataFrame, event_key: str = "offer_id", offer_key: str = "id") -> DataFrame:
+    """Add offer attributes to each event by offer id; unmatched events stay.
+
+    The catalogue is broadcast when its size is within bounds.
+    """
+    right = offers.withColumnRenamed(offer_key, "_offer_key")
+    out = events.join(bounded_broadcast(right), events[event_key] == right["_offer_key"], "left")
+    return out.drop("_offer_key")
+
+
+def join_profiles(events: DataFrame, profiles: DataFrame, person: str = "person", key: str = "id") -> DataFrame:
+    """Add customer attributes to each event; every matching profile record gives a row.
+
+    Hot customers are split off into a broadcast join (see ``skew_safe_join``).
+    """
+    return skew_safe_join(events, profiles, person, key, "left").drop(key)
+
+
+def attach_demographics(rollup: DataFrame, profiles: DataFrame, person: str = "person", key: str = "id") -> DataFrame:
+    """Add profile columns to a per-customer rollup (one row per rollup row and profile record)."""
+    return rollup.join(profiles, rollup[person] == profiles[key], "left").drop(key)
