@@ -38,15 +38,17 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.02, sample_fraction: floa
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "left",
-                   share: float = 0.02) -> DataFrame:
+                   share: float = 0.02, detect_on: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big`` to ``small`` where a few keys of ``big`` may hold much of its data.
 
     Rows of hot keys are joined to a broadcast of the matching rows of
     ``small`` (checked for size), so they never pass through one shuffle
     partition; all other rows use an ordinary shuffle join. The union equals
-    the plain join. Null keys never match.
+    the plain join. Null keys never match. ``detect_on`` is a cheaper frame
+    with the same key distribution (such as the raw table before parsing and
+    deduplication) to sample for hot keys.
     """
-    hot = hot_keys(big, big_key, share=share)
+    hot = hot_keys(detect_on if detect_on is not None else big, big_key, share=share)
     cond_cols = (big_key, small_key)
 
     def _join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -73,12 +75,13 @@ def join_offers(events: DataFrame, offers: DataFrame, event_key: str = "offer_id
     return out.drop("_offer_key")
 
 
-def join_profiles(events: DataFrame, profiles: DataFrame, person: str = "person", key: str = "id") -> DataFrame:
+def join_profiles(events: DataFrame, profiles: DataFrame, person: str = "person", key: str = "id",
+                  detect_on: DataFrame | None = None) -> DataFrame:
     """Add customer attributes to each event; every matching profile record gives a row.
 
     Hot customers are split off into a broadcast join (see ``skew_safe_join``).
     """
-    return skew_safe_join(events, profiles, person, key, "left").drop(key)
+    return skew_safe_join(events, profiles, person, key, "left", detect_on=detect_on).drop(key)
 
 
 def attach_demographics(rollup: DataFrame, profiles: DataFrame, person: str = "person", key: str = "id") -> DataFrame:

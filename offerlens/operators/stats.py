@@ -109,38 +109,48 @@ def flag_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     return (sums.unpivot([], cols, "flag", "n").orderBy("n", "flag"))
 
 
-def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson r for every ordered pair of columns over rows where both are present.
-
-    One aggregate pass computes co-moments for each unordered pair; r is null
-    when either column is constant there or fewer than two rows remain. The
-    pair count grows with the square of the column count, so the result is
-    built from one collected row and mirrored.
+def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> dict:
+    """Pearson r for each (a, b) pair over rows where both are present.
+
+    Each row is expanded into one (pair, x, y) record per pair and the
+    co-moments are aggregated per pair: a few narrow aggregates over a
+    handful of groups, combined map-side, instead of one very wide aggregate.
+    r is null when either column is constant there or fewer than two rows
+    remain; it is clipped to [-1, 1] against rounding.
     """
-    spark = df.sparkSession
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{i}_{cols.index(b)}"
-            pairs.append((a, b, tag))
-            ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [F.regr_count(ya, xb).alias(f"c{tag}"), F.regr_sxy(ya, xb).alias(f"sxy{tag}"),
-                     F.regr_sxx(ya, xb).alias(f"sxx{tag}"), F.regr_syy(ya, xb).alias(f"syy{tag}")]
-    row = collect_one(df, *aggs)
-    rows = []
-    for a, b, tag in pairs:
-        n, sxy, sxx, syy = row[f"c{tag}"], row[f"sxy{tag}"], row[f"sxx{tag}"], row[f"syy{tag}"]
+    arr = F.array(*[F.struct(F.lit(k).alias("k"), F.col(a).cast("double").alias("x"),
+                             F.col(b).cast("double").alias("y")) for k, (a, b) in enumerate(pairs)])
+    x, y = F.col("x"), F.col("y")
+    rows = df.select(F.inline(arr)).groupBy("k").agg(
+        F.regr_count(y, x).alias("n"), F.regr_sxy(y, x).alias("sxy"), F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy")).collect()
+    by = {r["k"]: r for r in rows}
+    out = {}
+    for k, (a, b) in enumerate(pairs):
+        r = by.get(k)
+        n, sxy, sxx, syy = (r["n"], r["sxy"], r["sxx"], r["syy"]) if r is not None else (0, None, None, None)
         if not n or n < 2 or not sxx or not syy or sxx <= 0 or syy <= 0:
-            r = None
+            out[(a, b)] = None
         elif a == b:
-            r = 1.0
+            out[(a, b)] = 1.0
         else:
-            r = max(-1.0, min(1.0, sxy / (sxx * syy) ** 0.5))
-        rows.append((a, b, r))
+            out[(a, b)] = max(-1.0, min(1.0, sxy / (sxx * syy) ** 0.5))
+    return out
+
+
+def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Pearson r for every ordered pair of columns, a = b included.
+
+    One triangle of pairs is computed (see ``pair_correlations``) and mirrored.
+    """
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    r = pair_correlations(df, pairs)
+    rows = []
+    for (a, b), v in r.items():
+        rows.append((a, b, v))
         if a != b:
-            rows.append((b, a, r))
-    return spark.createDataFrame(rows, "a string, b string, r double")
+            rows.append((b, a, v))
+    return df.sparkSession.createDataFrame(rows, "a string, b string, r double")
 
 
 def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:

@@ -30,7 +30,7 @@ def join_events_profiles_from(transcript: DataFrame, profile: DataFrame) -> Data
     ev = parsed_events(transcript).select("row_id", "person", "event", "time")
     prof = profile.select("id", F.col("row_id").alias("profile_row_id"), "gender", "age", "became_member_on",
                           "income")
-    return join_profiles(ev, prof).select("row_id", "person", "event", "time", "profile_row_id", "gender", "age",
+    return join_profiles(ev, prof, detect_on=transcript).select("row_id", "person", "event", "time", "profile_row_id", "gender", "age",
                                           "became_member_on", "income")
 
 

@@ -38,11 +38,12 @@ def enriched_events_from(profile: DataFrame, portfolio: DataFrame, transcript: D
     receives them all.
     """
     ev = parsed_events(transcript).drop("reward", "amount", "offer_key_alt")
-    tstats = fit_minmax(ev, ["time"])
+    # Min and max are unaffected by repeated rows, so the range comes from the raw column.
+    tstats = fit_minmax(transcript, ["time"])
     offers = encode_offers_from(portfolio).withColumnRenamed("id", "offer_key")
     j = ev.join(bounded_broadcast(offers), "offer_key", "left")
     prof = clean_profiles_from(profile).withColumnRenamed("row_id", "profile_row_id")
-    j = skew_safe_join(j, prof, "person", "id", "left")
+    j = skew_safe_join(j, prof, "person", "id", "left", detect_on=transcript)
     zero = F.lit(0.0)
     cols = [
         "row_id", "person", "profile_row_id", F.col("offer_key").alias("offer_id"),

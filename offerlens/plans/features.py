@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from offerlens.operators.encode import fit_minmax, minmax_expr
 from offerlens.operators.joins import bounded_broadcast
 from offerlens.operators.order import cut_off
-from offerlens.operators.stats import collect_one, correlation_matrix
+from offerlens.operators.stats import collect_one, pair_correlations
 from offerlens.plans.events import any_offer_key, cents, is_event, parsed_events
 from offerlens.plans.offers import EVENTS_CTE, OFFER_TYPES
 from offerlens.plans.profiles import CLEANED_PROFILE_CTE, GENDER_FLAGS, cleaned_profile_values
@@ -115,19 +115,8 @@ def customer_features_from(profile: DataFrame, portfolio: DataFrame, transcript:
 def customer_feature_correlations_from(features: DataFrame) -> DataFrame:
     """Pearson r of each feature (age excepted) with the label; null for a constant column."""
     cols = [c for c in FEATURES if c != "age"]
-    aggs = []
-    for i, c in enumerate(cols):
-        x, y = F.col(c), F.col(LABEL)
-        aggs += [F.regr_count(y, x).alias(f"n{i}"), F.regr_sxy(y, x).alias(f"sxy{i}"),
-                 F.regr_sxx(y, x).alias(f"sxx{i}"), F.regr_syy(y, x).alias(f"syy{i}")]
-    row = collect_one(features, *aggs)
-    out = []
-    for i, c in enumerate(cols):
-        n, sxy, sxx, syy = row[f"n{i}"], row[f"sxy{i}"], row[f"sxx{i}"], row[f"syy{i}"]
-        r = None if (not n or n < 2 or not sxx or not syy or sxx <= 0 or syy <= 0) else \
-            max(-1.0, min(1.0, sxy / (sxx * syy) ** 0.5))
-        out.append((c, r))
-    return features.sparkSession.createDataFrame(out, "feature string, r double")
+    r = pair_correlations(features, [(c, LABEL) for c in cols])
+    return features.sparkSession.createDataFrame([(c, r[(c, LABEL)]) for c in cols], "feature string, r double")
 
 
 def completion_summary_from(transcript: DataFrame, features: DataFrame) -> DataFrame:
