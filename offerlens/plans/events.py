@@ -8,21 +8,29 @@ from pyspark.sql import functions as F
 from offerlens.functions.scalar import parse_payload
 
 
-def parsed_events(transcript: DataFrame, strict: bool = True) -> DataFrame:
+EVENT_COLUMNS = ("row_id", "person", "event", "time", "offer_key", "offer_key_alt", "amount", "reward")
+
+
+def parsed_events(transcript: DataFrame, *columns: str, strict: bool = True) -> DataFrame:
     """One row per distinct row_id with the payload parsed.
 
-    Columns: row_id, person, event, time, offer_key (payload key 'offer id'),
-    offer_key_alt (key 'offer_id'), amount, reward. The payload is parsed
-    before deduplication, so the shuffle on row_id carries only narrow typed
-    columns and never the free-text notes. Rows equal in row_id are copies, so
-    any one of them is kept.
+    Columns: row_id and the requested ``columns`` among person, event, time,
+    offer_key (payload key 'offer id'), offer_key_alt (key 'offer_id'),
+    amount and reward (all of them when none are named). Only the requested
+    columns are carried through the deduplication. The payload is parsed
+    before deduplication, so the shuffle carries only narrow typed columns and
+    never the free-text notes. Rows equal in row_id are copies of each other,
+    so removing identical rows keeps exactly one per row_id; as a plain
+    distinct it plans as a hash aggregate that drops copies map-side, where
+    a keyed first-value deduplication would sort every partition.
     """
+    wanted = ["row_id"] + [c for c in (columns or EVENT_COLUMNS) if c != "row_id"]
     p = parse_payload("value", strict=strict)
     typed = transcript.select("row_id", "person", "event", "time", p.alias("p")).select(
         "row_id", "person", "event", "time",
         F.col("p.`offer id`").alias("offer_key"), F.col("p.offer_id").alias("offer_key_alt"),
         F.col("p.amount").alias("amount"), F.col("p.reward").alias("reward"))
-    return typed.dropDuplicates(["row_id"])
+    return typed.select(*wanted).distinct()
 
 
 def any_offer_key() -> Column:

@@ -13,13 +13,13 @@ from offerlens.sources.tables import read_table
 
 def parse_event_payload_from(transcript: DataFrame) -> DataFrame:
     """Offer id (either key spelling), amount and reward from each distinct event's payload."""
-    ev = parsed_events(transcript)
+    ev = parsed_events(transcript, "offer_key", "offer_key_alt", "amount", "reward")
     return ev.select("row_id", any_offer_key().alias("offer_id"), "amount", "reward")
 
 
 def join_events_offers_from(transcript: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Distinct events with the attributes of the offer under the payload key 'offer id'."""
-    ev = parsed_events(transcript).select("row_id", "person", "event", "time", F.col("offer_key").alias("offer_id"))
+    ev = parsed_events(transcript, "person", "event", "time", "offer_key").withColumnRenamed("offer_key", "offer_id")
     offers = portfolio.select("id", "reward", "difficulty", "duration", "offer_type")
     return join_offers(ev, offers, "offer_id", "id").select(
         "row_id", "person", "event", "time", "offer_id", "reward", "difficulty", "duration", "offer_type")
@@ -27,7 +27,7 @@ def join_events_offers_from(transcript: DataFrame, portfolio: DataFrame) -> Data
 
 def join_events_profiles_from(transcript: DataFrame, profile: DataFrame) -> DataFrame:
     """Distinct events paired with every profile record of their person (raw profile columns)."""
-    ev = parsed_events(transcript).select("row_id", "person", "event", "time")
+    ev = parsed_events(transcript, "person", "event", "time")
     prof = profile.select("id", F.col("row_id").alias("profile_row_id"), "gender", "age", "became_member_on",
                           "income")
     return join_profiles(ev, prof, detect_on=transcript).select("row_id", "person", "event", "time", "profile_row_id", "gender", "age",

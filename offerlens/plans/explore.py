@@ -37,7 +37,7 @@ def enriched_events_from(profile: DataFrame, portfolio: DataFrame, transcript: D
     shared guest account) off into a broadcast join so no shuffle partition
     receives them all.
     """
-    ev = parsed_events(transcript).drop("reward", "amount", "offer_key_alt")
+    ev = parsed_events(transcript, "person", "event", "time", "offer_key")
     # Min and max are unaffected by repeated rows, so the range comes from the raw column.
     tstats = fit_minmax(transcript, ["time"])
     offers = encode_offers_from(portfolio).withColumnRenamed("id", "offer_key")

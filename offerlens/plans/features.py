@@ -38,9 +38,10 @@ def _rate(num: Column, den: Column) -> Column:
 def customer_rollup_from(transcript: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Per person, before any scaling: event counts by stage, raw offer-attribute
     means over matched offers, offer-type counts, rates, mean time and spend."""
-    ev = parsed_events(transcript).where(F.col("person").isNotNull()).withColumn("offer_id", any_offer_key())
+    ev = parsed_events(transcript, "person", "event", "time", "offer_key", "offer_key_alt", "amount").where(
+        F.col("person").isNotNull()).withColumn("offer_id", any_offer_key())
     offers = portfolio.select(F.col("id").alias("offer_id"), "reward", "difficulty", "duration", "offer_type")
-    j = ev.drop("reward").join(bounded_broadcast(offers), "offer_id", "left")
+    j = ev.join(bounded_broadcast(offers), "offer_id", "left")
     n = F.count(F.lit(1))
     agg = j.groupBy("person").agg(
         n.alias("events"),
@@ -61,7 +62,7 @@ def customer_rollup_from(transcript: DataFrame, portfolio: DataFrame) -> DataFra
 
 def label_customers_from(transcript: DataFrame) -> DataFrame:
     """Per person with events: completed offers (exact name) and the 0/1 label."""
-    ev = parsed_events(transcript).where(F.col("person").isNotNull())
+    ev = parsed_events(transcript, "person", "event").where(F.col("person").isNotNull())
     agg = ev.groupBy("person").agg(F.sum(is_event("offer completed")).alias("offers_completed"))
     return agg.withColumn(LABEL, (F.col("offers_completed") > 0).cast("double"))
 
@@ -73,7 +74,8 @@ def unscaled_customer_rows(profile: DataFrame, portfolio: DataFrame, transcript:
     catalogue minimum of each attribute and no type. Events without a person
     or time are dropped, and so are profile records without a membership date.
     """
-    ev = parsed_events(transcript).where(F.col("person").isNotNull() & F.col("time").isNotNull())
+    ev = parsed_events(transcript, "person", "event", "time", "offer_key").where(
+        F.col("person").isNotNull() & F.col("time").isNotNull())
     mins = collect_one(portfolio, F.min("reward").alias("r"), F.min("difficulty").alias("d"),
                        F.min("duration").alias("u"))
     offers = portfolio.select(F.col("id").alias("offer_key"), F.col("reward").alias("o_reward"), "difficulty",
@@ -121,7 +123,7 @@ def customer_feature_correlations_from(features: DataFrame) -> DataFrame:
 
 def completion_summary_from(transcript: DataFrame, features: DataFrame) -> DataFrame:
     """Logged completions and the share of featured customers who completed an offer."""
-    events = parsed_events(transcript).agg(F.sum(is_event("offer completed")).alias("completed_events"))
+    events = parsed_events(transcript, "event").agg(F.sum(is_event("offer completed")).alias("completed_events"))
     feats = features.agg(F.count(F.lit(1)).alias("customers"),
                          F.sum((F.col(LABEL) == 1).cast("long")).alias("positive"))
     feats = feats.select("customers", F.coalesce(F.col("positive"), F.lit(0)).cast("long").alias("positive"))

@@ -31,7 +31,8 @@ def encode_offers_from(portfolio: DataFrame) -> DataFrame:
 
 def _offer_counts(transcript: DataFrame) -> DataFrame:
     """Per offer id (either payload spelling): stage counts, receivers and reward paid."""
-    ev = parsed_events(transcript).withColumn("offer_id", any_offer_key()).where(F.col("offer_id").isNotNull())
+    ev = parsed_events(transcript, "person", "event", "offer_key", "offer_key_alt", "reward").withColumn(
+        "offer_id", any_offer_key()).where(F.col("offer_id").isNotNull())
     received = F.col("event") == "offer received"
     return ev.groupBy("offer_id").agg(
         F.sum(is_event("offer received")).alias("received"),

@@ -65,7 +65,7 @@ class OrderedBatch:
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Rows of this batch whose row_id was not seen in this or any earlier batch."""
         spark = batch.sparkSession
-        rows = batch.dropDuplicates(["row_id"])
+        rows = batch.distinct()
         bounds = rows.agg(F.min("row_id").alias("lo"), F.max("row_id").alias("hi")).first()
         if bounds["lo"] is None:
             return rows
