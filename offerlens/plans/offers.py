@@ -160,3 +160,67 @@ SELECT ch.channel, CAST(COALESCE(received, 0) AS BIGINT) AS received, CAST(COALE
        CAST(COALESCE(completed, 0) AS BIGINT) AS completed,
        CASE WHEN COALESCE(received, 0) = 0 THEN NULL ELSE completed / received END AS completion_rate
 FROM ch LEFT JOIN per USING (channel)"""
+
+
+def offer_response_latency_from(transcript: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """How fast each offer converts: per offer, customer-offer pairs with a receipt, how many were
+    viewed and completed at or after the first receipt, completions without a prior view, and the
+    exact median hours from first receipt to first view and to first completion.
+
+    Everything is an aggregate: first times per (person, offer) combine map-side, so a customer
+    with a huge share of the log adds no skew; the medians hold one count per distinct hour.
+    """
+    ev = parsed_events(transcript, "person", "event", "time", "offer_key", "offer_key_alt")
+    ev = ev.withColumn("offer_id", any_offer_key()).where(
+        F.col("person").isNotNull() & F.col("time").isNotNull() & F.col("offer_id").isNotNull())
+
+    def first(name: str):
+        return F.min(F.when(F.col("event") == name, F.col("time")))
+
+    pairs = ev.groupBy("person", "offer_id").agg(
+        first("offer received").alias("received_at"), first("offer viewed").alias("viewed_at"),
+        first("offer completed").alias("completed_at")).where(F.col("received_at").isNotNull())
+    viewed = F.col("viewed_at") >= F.col("received_at")
+    completed = F.col("completed_at") >= F.col("received_at")
+    unviewed = completed & (F.col("viewed_at").isNull() | (F.col("viewed_at") > F.col("completed_at")))
+    per = pairs.groupBy("offer_id").agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum(viewed.cast("long")).alias("viewed"),
+        F.sum(completed.cast("long")).alias("completed"),
+        F.sum(unviewed.cast("long")).alias("completed_unviewed"),
+        F.percentile(F.when(viewed, F.col("viewed_at") - F.col("received_at")), F.lit(0.5))
+        .alias("median_hours_to_view"),
+        F.percentile(F.when(completed, F.col("completed_at") - F.col("received_at")), F.lit(0.5))
+        .alias("median_hours_to_complete"))
+    types = portfolio.select(F.col("id").alias("offer_id"), "offer_type")
+    out = per.join(bounded_broadcast(types), "offer_id", "left")
+    z = F.lit(0).cast("long")
+    return out.select("offer_id", "offer_type", "pairs", F.coalesce(F.col("viewed"), z).alias("viewed"),
+                      F.coalesce(F.col("completed"), z).alias("completed"),
+                      F.coalesce(F.col("completed_unviewed"), z).alias("completed_unviewed"),
+                      "median_hours_to_view", "median_hours_to_complete")
+
+
+def offer_response_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return offer_response_latency_from(read_table(spark, folder, "transcript"), read_table(spark, folder, "portfolio"))
+
+
+OFFER_RESPONSE_LATENCY_SQL = "WITH " + EVENTS_CTE + """,
+e AS (SELECT person, event, time, COALESCE(offer_key, offer_key_alt) AS offer_id FROM ev
+      WHERE person IS NOT NULL AND time IS NOT NULL AND COALESCE(offer_key, offer_key_alt) IS NOT NULL),
+pairs AS (
+  SELECT person, offer_id,
+         min(CASE WHEN event = 'offer received' THEN time END) AS received_at,
+         min(CASE WHEN event = 'offer viewed' THEN time END) AS viewed_at,
+         min(CASE WHEN event = 'offer completed' THEN time END) AS completed_at
+  FROM e GROUP BY person, offer_id HAVING min(CASE WHEN event = 'offer received' THEN time END) IS NOT NULL)
+SELECT offer_id, p.offer_type, count(*) AS pairs,
+       CAST(COALESCE(sum(CASE WHEN viewed_at >= received_at THEN 1 ELSE 0 END), 0) AS BIGINT) AS viewed,
+       CAST(COALESCE(sum(CASE WHEN completed_at >= received_at THEN 1 ELSE 0 END), 0) AS BIGINT) AS completed,
+       CAST(COALESCE(sum(CASE WHEN completed_at >= received_at AND (viewed_at IS NULL OR viewed_at > completed_at)
+                              THEN 1 ELSE 0 END), 0) AS BIGINT) AS completed_unviewed,
+       quantile_cont(CASE WHEN viewed_at >= received_at THEN viewed_at - received_at END, 0.5)
+         AS median_hours_to_view,
+       quantile_cont(CASE WHEN completed_at >= received_at THEN completed_at - received_at END, 0.5)
+         AS median_hours_to_complete
+FROM pairs LEFT JOIN portfolio p ON p.id = pairs.offer_id
+GROUP BY offer_id, p.offer_type"""
