@@ -20,14 +20,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.02, sample_fraction: float = 0.05,
+def hot_keys(df: DataFrame, key: str, share: float = 0.02, sample_rows: int = 2_000_000,
              seed: int = 67, min_sample_rows: int = 50) -> list:
-    """Keys holding at least ``share`` of the rows, estimated from a sample.
+    """Keys holding at least ``share`` of the rows, estimated from a sample of about ``sample_rows``.
 
-    At most 1/share keys can qualify, so the list is bounded. Detection only
-    chooses the plan; join results do not depend on it.
+    The row count that sizes the sample is cheap on a raw Parquet table
+    (footer metadata). At most 1/share keys can qualify, so the list is
+    bounded. Detection only chooses the plan; join results do not depend on it.
     """
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
+    total_rows = df.count()
+    fraction = min(1.0, sample_rows / max(total_rows, 1))
+    sample = df.select(key).where(F.col(key).isNotNull())
+    if fraction < 1.0:
+        sample = sample.sample(fraction=fraction, seed=seed)
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).first()[0] or 0
     if total < min_sample_rows:

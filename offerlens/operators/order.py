@@ -115,12 +115,14 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
         if part_max[pid] is not None:
             acc = part_max[pid] if acc is None else max(acc, part_max[pid])
     schema = T.StructType(ranged.schema.fields + [T.StructField(out_col, T.LongType())])
+    # One carry-in per range partition: shipped once per executor, not inside every task.
+    carry_bc = df.sparkSession.sparkContext.broadcast(carry)
 
     def running(batches):
         import numpy as np
         import pandas as pd
         pid = TaskContext.get().partitionId()
-        prev = carry.get(pid)
+        prev = carry_bc.value.get(pid)
         for pdf in batches:
             vals = pdf[value_col].astype("float64").to_numpy()
             filled = np.where(np.isnan(vals), -np.inf, vals)
