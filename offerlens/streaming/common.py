@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.scalar import parse_payload
 from offerlens.operators.order import running_max_before
+from offerlens.sources.sinks import path_exists
 from offerlens.sources.tables import OFFER_SCORES_SCHEMA, TRANSCRIPT_SCHEMA
 
 ROW_BUCKET = 1_000_000
@@ -42,14 +43,6 @@ def score_stream(spark: SparkSession, source: str, max_files_per_trigger: int =
             .parquet(source))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
@@ -69,7 +62,7 @@ class OrderedBatch:
         bounds = rows.agg(F.min("row_id").alias("lo"), F.max("row_id").alias("hi")).first()
         if bounds["lo"] is None:
             return rows
-        if _exists(spark, self.seen_ids):
+        if path_exists(spark, self.seen_ids):
             earlier = (spark.read.parquet(self.seen_ids)
                        .where(F.col("bucket").between(bounds["lo"] // ROW_BUCKET, bounds["hi"] // ROW_BUCKET))
                        .where(F.col("batch_id") < batch_id).select("row_id"))
@@ -78,7 +71,7 @@ class OrderedBatch:
 
     def carry(self, spark: SparkSession, batch_id: int):
         """Largest time over all earlier batches."""
-        if not _exists(spark, self.progress):
+        if not path_exists(spark, self.progress):
             return None
         return (spark.read.parquet(self.progress).where(F.col("batch_id") < batch_id)
                 .agg(F.max("max_time")).first()[0])

@@ -16,7 +16,8 @@ from offerlens.functions.scalar import parse_payload
 from offerlens.operators.joins import bounded_broadcast
 from offerlens.plans.events import cents
 from offerlens.plans.offers import OFFER_TYPES
-from offerlens.streaming.common import (OrderedBatch, _exists, _overwrite_partitions, event_stream,
+from offerlens.sources.sinks import path_exists
+from offerlens.streaming.common import (OrderedBatch, _overwrite_partitions, event_stream,
                                         kept_by_watermark, score_stream, typed_events)
 
 ROLLUP_BUCKETS = 64
@@ -153,7 +154,7 @@ def _upsert(changed: DataFrame, path: str, key: str, buckets: int) -> None:
     """
     spark = changed.sparkSession
     changed = changed.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    if _exists(spark, path):
+    if path_exists(spark, path):
         touched = [r[0] for r in changed.select("bucket").distinct().collect()]
         old = spark.read.parquet(path).where(F.col("bucket").isin(touched))
         keep = old.join(changed.select(key), key, "left_anti")
