@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +23,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.02, sample_rows: int = 2_000_000,
-             seed: int = 67, min_sample_rows: int = 50) -> list:
-    """Keys holding at least ``share`` of the rows, estimated from a sample of about ``sample_rows``.
+             seed: int = 67, min_sample_rows: int = 50) -> dict:
+    """Keys holding at least ``share`` of the rows, with their estimated shares.
 
-    The row count that sizes the sample is cheap on a raw Parquet table
-    (footer metadata). At most 1/share keys can qualify, so the list is
-    bounded. Detection only chooses the plan; join results do not depend on it.
+    Estimated from a sample of about ``sample_rows`` rows; the row count that
+    sizes it is cheap on a raw Parquet table (footer metadata). At most
+    1/share keys can qualify, so the result is bounded. Detection only
+    chooses the plan; join results do not depend on it.
     """
     total_rows = df.count()
     fraction = min(1.0, sample_rows / max(total_rows, 1))
@@ -36,38 +39,39 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.02, sample_rows: int = 2_
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).first()[0] or 0
     if total < min_sample_rows:
-        return []
+        return {}
     threshold = max(2, int(total * share))
     limit = int(1 / share) + 1
-    return [r[0] for r in counts.where(F.col("n") >= threshold).orderBy(F.desc("n")).limit(limit).collect()]
+    rows = counts.where(F.col("n") >= threshold).orderBy(F.desc("n")).limit(limit).collect()
+    return {r[0]: r[1] / total for r in rows}
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "left",
-                   share: float = 0.02, detect_on: DataFrame | None = None) -> DataFrame:
+                   share: float = 0.02, detect_on: DataFrame | None = None, max_salts: int = 1024) -> DataFrame:
     """Equi-join ``big`` to ``small`` where a few keys of ``big`` may hold much of its data.
 
-    Rows of hot keys are joined to a broadcast of the matching rows of
-    ``small`` (checked for size), so they never pass through one shuffle
-    partition; all other rows use an ordinary shuffle join. The union equals
-    the plain join. Null keys never match. ``detect_on`` is a cheaper frame
-    with the same key distribution (such as the raw table before parsing and
-    deduplication) to sample for hot keys.
+    Rows of hot keys get a salt derived from their own content, and the
+    (few) ``small`` rows of those keys are repeated once per salt, so a hot
+    key is spread over as many shuffle partitions as its share needs while
+    the result equals the plain join. ``big`` is read once, in one join.
+    Null keys never match. ``detect_on`` is a cheaper frame with the same key
+    distribution (such as the raw table before parsing and deduplication) to
+    sample for hot keys.
     """
     hot = hot_keys(detect_on if detect_on is not None else big, big_key, share=share)
-    cond_cols = (big_key, small_key)
-
-    def _join(left: DataFrame, right: DataFrame) -> DataFrame:
-        cond: Column = left[cond_cols[0]] == right[cond_cols[1]]
-        return left.join(right, cond, how)
-
     if not hot:
-        return _join(big, small)
-    is_hot = F.col(big_key).isin(hot)
-    hot_small = small.where(F.col(small_key).isin(hot))
-    hot_side = bounded_broadcast(hot_small)
-    cold = _join(big.where(~is_hot | F.col(big_key).isNull()), small.where(~F.col(small_key).isin(hot)))
-    warm = _join(big.where(is_hot), hot_side)
-    return cold.unionByName(warm)
+        return big.join(small, big[big_key] == small[small_key], how)
+    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    salts = max(2, min(max_salts, math.ceil(max(hot.values()) * partitions)))
+    keys = list(hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    left = big.withColumn("_salt", F.when(F.col(big_key).isin(keys), F.pmod(row_hash, F.lit(salts)))
+                          .otherwise(F.lit(0)).cast("int"))
+    spread = F.when(F.col(small_key).isin(keys), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    right = small.withColumn("_salt_r", F.explode(spread))
+    cond = (left[big_key] == right[small_key]) & (left["_salt"] == right["_salt_r"])
+    out = left.join(right, cond, how).drop("_salt")
+    return out.drop("_salt_r") if "_salt_r" in out.columns else out
 
 
 def join_offers(events: DataFrame, offers: DataFrame, event_key: str = "offer_id", offer_key: str = "id") -> DataFrame:
