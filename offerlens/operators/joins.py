@@ -1,4 +1,4 @@
-"""Joins: a broadcast guarded by a row-count check, and a join that splits hot keys."""
+"""Joins: a broadcast guarded by a row-count check, and a join that salts hot keys."""
 
 from __future__ import annotations
 
@@ -88,7 +88,7 @@ def join_profiles(events: DataFrame, profiles: DataFrame, person: str = "person"
                   detect_on: DataFrame | None = None) -> DataFrame:
     """Add customer attributes to each event; every matching profile record gives a row.
 
-    Hot customers are split off into a broadcast join (see ``skew_safe_join``).
+    Hot customers are salted and spread over many partitions (see ``skew_safe_join``).
     """
     return skew_safe_join(events, profiles, person, key, "left", detect_on=detect_on).drop(key)
 

@@ -33,9 +33,8 @@ def enriched_events_from(profile: DataFrame, portfolio: DataFrame, transcript: D
     """Events with their offer's and customer's cleaned, scaled attributes; nulls kept.
 
     One row per event and matching profile record. The offer catalogue is a
-    checked broadcast; the profile join splits hot customers (such as a
-    shared guest account) off into a broadcast join so no shuffle partition
-    receives them all.
+    checked broadcast; the profile join salts hot customers (such as a shared
+    guest account) so no shuffle partition receives all of their events.
     """
     ev = parsed_events(transcript, "person", "event", "time", "offer_key")
     # Min and max are unaffected by repeated rows, so the range comes from the raw column.
