@@ -15,6 +15,7 @@ from tests.conftest import check_against_sql
     (S.compare_model_versions, S.COMPARE_MODEL_VERSIONS_SQL, ["model_version"]),
     (S.score_coverage, S.SCORE_COVERAGE_SQL, ["model_version"]),
     (S.logit_histograms, S.LOGIT_HISTOGRAMS_SQL, ["model_version", "bin", "completed"]),
+    (S.score_calibration, S.SCORE_CALIBRATION_SQL, ["model_version", "bin"]),
 ])
 def test_jobs_match_sql(spark, folder, job, sql, keys):
     check_against_sql(job(spark, folder), sql, folder, keys)
