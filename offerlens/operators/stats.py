@@ -6,6 +6,8 @@ driver; only bounded results (a few numbers per column) are collected.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,29 +114,51 @@ def flag_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> dict:
     """Pearson r for each (a, b) pair over rows where both are present.
 
-    Each row is expanded into one (pair, x, y) record per pair and the
-    co-moments are aggregated per pair: a few narrow aggregates over a
-    handful of groups, combined map-side, instead of one very wide aggregate.
-    r is null when either column is constant there or fewer than two rows
-    remain; it is clipped to [-1, 1] against rounding.
+    One aggregate pass groups rows by their null pattern (which of the
+    columns are present; at most 2^k patterns, in practice a handful) and
+    takes, per pattern, the count, min, max, shifted sums and shifted
+    cross-products of every column. Each pair then combines the patterns in
+    which both of its columns are present. The shift is one row's values,
+    which keeps the sums well conditioned; min and max decide exactly when a
+    column is constant over the pair's rows, which gives null, as do fewer
+    than two rows. r is clipped to [-1, 1] against rounding.
     """
-    arr = F.array(*[F.struct(F.lit(k).alias("k"), F.col(a).cast("double").alias("x"),
-                             F.col(b).cast("double").alias("y")) for k, (a, b) in enumerate(pairs)])
-    x, y = F.col("x"), F.col("y")
-    rows = df.select(F.inline(arr)).groupBy("k").agg(
-        F.regr_count(y, x).alias("n"), F.regr_sxy(y, x).alias("sxy"), F.regr_sxx(y, x).alias("sxx"),
-        F.regr_syy(y, x).alias("syy")).collect()
-    by = {r["k"]: r for r in rows}
+    cols = list(dict.fromkeys([c for pair in pairs for c in pair]))
+    idx = {c: i for i, c in enumerate(cols)}
+    x = {c: F.col(c).cast("double") for c in cols}
+    probe = df.select(*[x[c].alias(c) for c in cols]).limit(1).collect()
+    shift = {c: (probe[0][c] if probe and probe[0][c] is not None else 0.0) for c in cols}
+    d = {c: x[c] - F.lit(shift[c]) for c in cols}
+    mask = sum(F.col(c).isNotNull().cast("long") * (1 << idx[c]) for c in cols)
+    needed = sorted({tuple(sorted((idx[a], idx[b]))) for a, b in pairs} | {(i, i) for i in idx.values()})
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for c in cols:
+        i = idx[c]
+        aggs += [F.min(x[c]).alias(f"lo{i}"), F.max(x[c]).alias(f"hi{i}"), F.sum(d[c]).alias(f"s{i}")]
+    for i, j in needed:
+        aggs.append(F.sum(d[cols[i]] * d[cols[j]]).alias(f"p{i}_{j}"))
+    groups = df.groupBy(mask.alias("mask")).agg(*aggs).collect()
     out = {}
-    for k, (a, b) in enumerate(pairs):
-        r = by.get(k)
-        n, sxy, sxx, syy = (r["n"], r["sxy"], r["sxx"], r["syy"]) if r is not None else (0, None, None, None)
-        if not n or n < 2 or not sxx or not syy or sxx <= 0 or syy <= 0:
+    for a, b in pairs:
+        i, j = sorted((idx[a], idx[b]))
+        rows = [g for g in groups if (g["mask"] >> i) & 1 and (g["mask"] >> j) & 1]
+        n = sum(g["n"] for g in rows)
+        if n < 2:
+            out[(a, b)] = None
+            continue
+        const_i = min(g[f"lo{i}"] for g in rows) == max(g[f"hi{i}"] for g in rows)
+        const_j = min(g[f"lo{j}"] for g in rows) == max(g[f"hi{j}"] for g in rows)
+        if const_i or const_j:
             out[(a, b)] = None
-        elif a == b:
+            continue
+        if i == j:
             out[(a, b)] = 1.0
-        else:
-            out[(a, b)] = max(-1.0, min(1.0, sxy / (sxx * syy) ** 0.5))
+            continue
+        si, sj = sum(g[f"s{i}"] for g in rows), sum(g[f"s{j}"] for g in rows)
+        sii, sjj = sum(g[f"p{i}_{i}"] for g in rows), sum(g[f"p{j}_{j}"] for g in rows)
+        sij = sum(g[f"p{i}_{j}"] for g in rows)
+        sxx, syy, sxy = sii - si * si / n, sjj - sj * sj / n, sij - si * sj / n
+        out[(a, b)] = None if sxx <= 0 or syy <= 0 else max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy)))
     return out
 
 
