@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlens.functions.scalar import clip, coerce_numeric, keyed_normal
-from offerlens.operators.stats import collect_one, exact_quantiles
+from offerlens.operators.quantiles import exact_quantiles
+from offerlens.operators.stats import collect_one
 
 
 def coerce_column(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
@@ -54,7 +55,7 @@ def derive_label(df: DataFrame, count_col: str = "offers_completed", label: str
 
 def fit_median(df: DataFrame, col: str) -> float | None:
     """Exact median of the non-null values (mean of the two middle values)."""
-    return collect_one(df, F.percentile(F.col(col), F.lit(0.5)).alias("m"))["m"]
+    return exact_quantiles(df, {col: F.col(col)}, [0.5])[(col, 0.5)]
 
 
 def impute_median(df: DataFrame, col: str, median: float | None = None) -> DataFrame:
@@ -101,7 +102,9 @@ def clip_column(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
 
 
 def fit_quantiles(df: DataFrame, col: str, probs=(0.01, 0.99)) -> list[float]:
-    return collect_one(df, exact_quantiles(col, probs).alias("q"))["q"]
+    """Exact quantiles with linear interpolation between order statistics."""
+    q = exact_quantiles(df, {col: F.col(col)}, probs)
+    return [q[(col, p)] for p in probs]
 
 
 def winsorize(df: DataFrame, col: str, lower: float = 0.01, upper: float = 0.99, bounds=None) -> DataFrame:

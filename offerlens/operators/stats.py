@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.operators.joins import bounded_broadcast
+from offerlens.operators.quantiles import exact_quantiles
 
 
 def collect_one(df: DataFrame, *aggs: Column) -> dict:
@@ -19,12 +20,6 @@ def collect_one(df: DataFrame, *aggs: Column) -> dict:
     return df.agg(*aggs).first().asDict()
 
 
-def exact_quantiles(c, probs) -> Column:
-    """Exact quantiles with linear interpolation between order statistics."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.percentile(col, F.array(*[F.lit(float(p)) for p in probs]))
-
-
 def adjusted_skew(n: Column, pop_skew: Column, std: Column) -> Column:
     """Sample skewness adjusted for bias: g1 * sqrt(n(n-1)) / (n-2).
 
@@ -38,8 +33,9 @@ def adjusted_skew(n: Column, pop_skew: Column, std: Column) -> Column:
 def summary_stats(df: DataFrame, cols: list[str], with_nulls: bool = False) -> DataFrame:
     """One row per column: n, (nulls), mean, min, max, sample std, adjusted skew, exact median.
 
-    The columns are unpivoted and aggregated by column name in a single
-    distributed pass; nulls are skipped.
+    The columns are unpivoted and aggregated by column name in one
+    distributed pass; the medians come from ``exact_quantiles``. Nulls are
+    skipped.
     """
     long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
         [], cols, "column_name", "v")
@@ -53,13 +49,14 @@ def summary_stats(df: DataFrame, cols: list[str], with_nulls: bool = False) -> D
         F.stddev_samp(v).alias("std"),
         F.skewness(v).alias("_g1"),
         F.stddev_pop(v).alias("_sdp"),
-        F.percentile(v, F.lit(0.5)).alias("median"),
     )
+    medians = exact_quantiles(df, {c: F.col(c) for c in cols}, [0.5])
+    median_of = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(medians[(c, 0.5)]).cast("double"))])
     out = stats.select(
         "column_name", "n", "nulls", "mean", "min", "max",
         F.when(F.col("n") < 2, F.lit(None).cast("double")).otherwise(F.col("std")).alias("std"),
         adjusted_skew(F.col("n"), F.col("_g1"), F.col("_sdp")).alias("skew"),
-        "median",
+        F.element_at(median_of, F.col("column_name")).alias("median"),
     )
     if not with_nulls:
         out = out.drop("nulls")

@@ -121,7 +121,8 @@ def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_summary_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return event_summary_stats_from(enriched_events_from(*_tables(spark, folder)))
+    """Statistics of the enriched events; the rows are checkpointed once and read by each pass."""
+    return event_summary_stats_from(enriched_events_from(*_tables(spark, folder)).checkpoint(eager=True))
 
 
 def event_histograms(spark: SparkSession, folder: str) -> DataFrame:

@@ -168,7 +168,8 @@ def offer_response_latency_from(transcript: DataFrame, portfolio: DataFrame) ->
     exact median hours from first receipt to first view and to first completion.
 
     Everything is an aggregate: first times per (person, offer) combine map-side, so a customer
-    with a huge share of the log adds no skew; the medians hold one count per distinct hour.
+    with a huge share of the log adds no skew. The per-offer medians hold one count per distinct
+    hour difference, at most the campaign's length in hours.
     """
     ev = parsed_events(transcript, "person", "event", "time", "offer_key", "offer_key_alt")
     ev = ev.withColumn("offer_id", any_offer_key()).where(

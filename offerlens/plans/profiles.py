@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from offerlens.functions.scalar import clip, coerce_numeric, date_to_epoch
 from offerlens.operators.clean import gaussian_draw
 from offerlens.operators.encode import fit_minmax, minmax_expr
-from offerlens.operators.stats import collect_one, exact_quantiles, summary_stats
+from offerlens.operators.quantiles import exact_quantiles
+from offerlens.operators.stats import collect_one, summary_stats
 from offerlens.sources.tables import read_table
 
 AGE_LO, AGE_HI, AGE_OUTLIER = 18.0, 100.0, 100.0
@@ -59,15 +60,19 @@ def _income1(fit: ProfileFit) -> F.Column:
 
 
 def fit_profile_cleaning(profile: DataFrame, seed: int = DEFAULT_SEED) -> ProfileFit:
-    """Fit the age and income statistics over all profile records (repeats included)."""
-    first = collect_one(profile, F.avg(_age0()).alias("m"), F.stddev_samp(_age0()).alias("s"),
-                        F.percentile(F.col("income"), F.lit(0.5)).alias("med"))
-    fit = ProfileFit(first["m"], first["s"], None, None, first["med"], None, None)
-    second = collect_one(profile, F.avg(_age1(fit, seed)).alias("m"), F.stddev_samp(_age1(fit, seed)).alias("s"),
-                         exact_quantiles(_income1(fit), INCOME_QUANTILES).alias("q"))
+    """Fit the age and income statistics over all profile records (repeats included).
+
+    The median and the clamping quantiles are exact (see ``exact_quantiles``).
+    """
+    first = collect_one(profile, F.avg(_age0()).alias("m"), F.stddev_samp(_age0()).alias("s"))
+    median = exact_quantiles(profile, {"income": F.col("income")}, [0.5])[("income", 0.5)]
+    fit = ProfileFit(first["m"], first["s"], None, None, median, None, None)
+    second = collect_one(profile, F.avg(_age1(fit, seed)).alias("m"), F.stddev_samp(_age1(fit, seed)).alias("s"))
     fit.age_mean2, fit.age_std2 = second["m"], second["s"]
-    if second["q"] is not None:
-        fit.income_lo, fit.income_hi = second["q"]
+    q = exact_quantiles(profile, {"income": _income1(fit)}, INCOME_QUANTILES)
+    fit.income_lo, fit.income_hi = q[("income", INCOME_QUANTILES[0])], q[("income", INCOME_QUANTILES[1])]
+    if fit.income_lo is None:
+        fit.income_lo = fit.income_hi = None
     return fit
 
 

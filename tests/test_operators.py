@@ -151,3 +151,21 @@ def test_transform_features_leaves_label(spark):
     df = spark.createDataFrame([([4.0, 9.0], 1.0)], "features array<double>, completed double")
     out = transform_features(df, lambda a: F.transform(a, lambda x: F.sqrt(x))).first()
     assert out.features == [2.0, 3.0] and out.completed == 1.0
+
+
+def test_exact_quantiles_with_heavy_ties_match_brute_force(spark):
+    import random
+
+    import numpy as np
+
+    from offerlens.operators.quantiles import exact_quantiles
+    rnd = random.Random(7)
+    # one value holds a third of the rows, as a filled median would
+    vals = [rnd.uniform(0, 100) for _ in range(4000)] + [37.5] * 2000 + [None] * 50
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    probs = [0.0, 0.01, 0.3, 0.5, 0.99, 1.0]
+    got = exact_quantiles(df, {"x": F.col("x")}, probs, accuracy=500)
+    clean = np.array([v for v in vals if v is not None])
+    for p in probs:
+        assert got[("x", p)] == pytest.approx(float(np.quantile(clean, p)), rel=1e-12)
+    assert exact_quantiles(df.where("x IS NULL"), {"x": F.col("x")}, [0.5])[("x", 0.5)] is None
