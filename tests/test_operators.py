@@ -1,12 +1,10 @@
 """Small hand-built cases for the individual operators, including null and constant inputs."""
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offerlens.functions.scalar import clip, coerce_numeric, date_to_epoch, list_literal_elements, name_labels
+from offerlens.functions.scalar import coerce_numeric, date_to_epoch, list_literal_elements, name_labels
 from offerlens.operators import clean, encode, order, stats
 from offerlens.operators.model import drop_constant_columns, transform_features
 

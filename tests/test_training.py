@@ -1,9 +1,6 @@
-import math
-
 import pytest
-from pyspark.sql import functions as F
 
-from offerlens.operators.model import TrainConfig, evaluate_round, score, train_classifier
+from offerlens.operators.model import TrainConfig, score, train_classifier
 from offerlens.operators.order import split_sizes
 from offerlens.plans import training as TR
 from offerlens.plans.features import FEATURES, KEYS
