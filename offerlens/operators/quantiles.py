@@ -3,10 +3,11 @@
 1. A quantile sketch (``percentile_approx``) gives, per column and
    probability, a bracket [lo, hi] around the wanted ranks; its rank error is
    at most n / accuracy, and the bracket is widened by a margin beyond that.
-2. One aggregate counts, per bracket, the values below lo and inside it.
-3. Only the (value, count) pairs inside the brackets are brought back;
-   repeated values collapse into one pair, so their number is bounded by
-   the bracket width, not by the data.
+   Other aggregates the caller needs ride along in the same pass.
+2. One job returns, per bracket, the number of values below lo, together
+   with the (value, count) pairs inside the brackets; repeated values
+   collapse into one pair, so their number is bounded by the bracket width,
+   not by the data.
 
 The quantile is then read off by rank and interpolated linearly between the
 two order statistics around position (n - 1) p, as exact percentiles are.
@@ -30,80 +31,90 @@ def _interpolate(lo_val: float, hi_val: float, frac: float) -> float:
 
 
 def exact_quantiles(df: DataFrame, columns: dict[str, Column], probs, accuracy: int = ACCURACY,
-                    max_values: int = MAX_BRACKET_VALUES) -> dict:
-    """Exact linearly interpolated quantiles of each named column expression, nulls skipped.
+                    max_values: int = MAX_BRACKET_VALUES, extra: list[Column] | None = None):
+    """Exact linearly interpolated quantiles of each named column expression, nulls and NaN skipped.
 
-    Returns ``{(name, p): value}``; None for a column with no values.
+    Returns ``{(name, p): value}`` (None for a column with no values); with
+    ``extra`` aggregates, returns ``(quantiles, extra_row)`` where the extra
+    values were computed in the same pass as the sketch.
     """
     names = list(columns)
     probs = [float(p) for p in probs]
-    long = (df.select(*[columns[n].cast("double").alias(n) for n in names])
-            .unpivot([], names, "_c", "_v").where(F.col("_v").isNotNull() & ~F.isnan("_v")))
+    vals = {n: F.when(~F.isnan(columns[n].cast("double")), columns[n].cast("double")) for n in names}
     margin = 4.0 / accuracy
     edges = sorted({min(1.0, max(0.0, p + s * margin)) for p in probs for s in (-1, 0, 1)})
-    sketch = {r["_c"]: (r["n"], dict(zip(edges, r["q"]))) for r in long.groupBy("_c").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", edges, accuracy).alias("q")).collect()}
+    aggs = []
+    for k, n in enumerate(names):
+        aggs += [F.count(vals[n]).alias(f"n{k}"), F.percentile_approx(vals[n], edges, accuracy).alias(f"q{k}")]
+    first = df.agg(*aggs, *(extra or [])).first()
+    sketch = {n: (first[f"n{k}"], dict(zip(edges, first[f"q{k}"] or []))) for k, n in enumerate(names)}
 
     brackets = {}
-    for name in names:
-        if name not in sketch or sketch[name][0] == 0:
+    for n in names:
+        count, q = sketch[n]
+        if not count:
             continue
-        n, q = sketch[name]
         for p in probs:
             lo_p, hi_p = max(0.0, p - margin), min(1.0, p + margin)
             lo = q[min(edges, key=lambda e: abs(e - lo_p))]
             hi = q[min(edges, key=lambda e: abs(e - hi_p))]
-            brackets[(name, p)] = [lo if lo_p > 0 else -math.inf, hi if hi_p < 1 else math.inf]
-
-    def counts():
-        aggs = []
-        for k, (name, p) in enumerate(brackets):
-            lo, hi = brackets[(name, p)]
-            in_col = F.col("_c") == name
-            aggs += [F.sum((in_col & (F.col("_v") < lo)).cast("long")).alias(f"b{k}"),
-                     F.sum((in_col & (F.col("_v") >= lo) & (F.col("_v") <= hi)).cast("long")).alias(f"i{k}")]
-        row = long.agg(*aggs).first() if aggs else None
-        return {key: (row[f"b{k}"] or 0, row[f"i{k}"] or 0) for k, key in enumerate(brackets)}
-
-    got = counts()
-    for key, (below, inside) in got.items():
-        n = sketch[key[0]][0]
-        pos = (n - 1) * key[1]
-        if below > math.floor(pos) or below + inside <= math.ceil(pos):
-            brackets[key] = [-math.inf, math.inf]
-    if any(b == [-math.inf, math.inf] for b in brackets.values()):
-        got = counts()
-
-    cond = F.lit(False)
-    for (name, _), (lo, hi) in brackets.items():
-        cond = cond | ((F.col("_c") == name) & (F.col("_v") >= lo) & (F.col("_v") <= hi))
-    pairs = (long.where(cond).groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("k"))
-             .limit(max_values + 1).collect())
-    if len(pairs) > max_values:
-        raise ValueError("quantile brackets hold too many distinct values; raise the sketch accuracy")
-    by_col: dict[str, list] = {}
-    for r in pairs:
-        by_col.setdefault(r["_c"], []).append((r["_v"], r["k"]))
+            brackets[(n, p)] = (lo if lo_p > 0 else -math.inf, hi if hi_p < 1 else math.inf)
+
+    long = (df.select(*[vals[n].alias(n) for n in names]).unpivot([], names, "_c", "_v")
+            .where(F.col("_v").isNotNull()))
+
+    def fetch():
+        keys = list(brackets)
+        below = long.agg(*[F.sum(((F.col("_c") == n) & (F.col("_v") < brackets[(n, p)][0])).cast("long"))
+                           .alias(f"b{k}") for k, (n, p) in enumerate(keys)])
+        below = below.select(F.inline(F.array(*[F.struct(F.lit(k).alias("k"), F.lit(None).cast("double").alias("_v"),
+                                                         F.coalesce(F.col(f"b{k}"), F.lit(0)).alias("cnt"))
+                                                for k in range(len(keys))])))
+        cond = F.lit(False)
+        for (n, _), (lo, hi) in brackets.items():
+            cond = cond | ((F.col("_c") == n) & (F.col("_v") >= lo) & (F.col("_v") <= hi))
+        index = {n: i for i, n in enumerate(names)}
+        inside = long.where(cond).groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("cnt")).select(
+            (-1 - F.element_at(F.create_map(*[x for n in names for x in (F.lit(n), F.lit(index[n]))]),
+                               F.col("_c"))).alias("k"), "_v", "cnt")
+        rows = below.unionByName(inside).limit(len(keys) + max_values + 1).collect()
+        if len(rows) > len(keys) + max_values:
+            raise ValueError("quantile brackets hold too many distinct values; raise the sketch accuracy")
+        below_counts = {keys[r["k"]]: r["cnt"] for r in rows if r["k"] >= 0}
+        pairs: dict[str, list] = {}
+        for r in rows:
+            if r["k"] < 0:
+                pairs.setdefault(names[-1 - r["k"]], []).append((r["_v"], r["cnt"]))
+        return below_counts, pairs
 
     out = {}
-    for name in names:
+    if brackets:
+        below_counts, pairs = fetch()
+        missed = [key for key in brackets
+                  if below_counts[key] > math.floor((sketch[key[0]][0] - 1) * key[1])
+                  or below_counts[key] + sum(c for v, c in pairs.get(key[0], [])
+                                             if brackets[key][0] <= v <= brackets[key][1])
+                  <= math.ceil((sketch[key[0]][0] - 1) * key[1])]
+        if missed:
+            for key in missed:
+                brackets[key] = (-math.inf, math.inf)
+            below_counts, pairs = fetch()
+    for n in names:
         for p in probs:
-            key = (name, p)
+            key = (n, p)
             if key not in brackets:
                 out[key] = None
                 continue
-            n = sketch[name][0]
             lo, hi = brackets[key]
-            below = got[key][0]
-            values = sorted(v for v in by_col.get(name, []) if lo <= v[0] <= hi)
-            pos = (n - 1) * p
+            pos = (sketch[n][0] - 1) * p
             want = (math.floor(pos), math.ceil(pos))
-            found = {}
-            rank = below
-            for v, k in values:
+            found, rank = {}, below_counts[key]
+            for v, c in sorted(x for x in pairs.get(n, []) if lo <= x[0] <= hi):
                 for w in want:
-                    if w not in found and rank <= w < rank + k:
+                    if w not in found and rank <= w < rank + c:
                         found[w] = v
-                rank += k
+                rank += c
             out[key] = _interpolate(found[want[0]], found[want[1]], pos - want[0])
+    if extra is not None:
+        return out, first
     return out

@@ -20,47 +20,36 @@ def collect_one(df: DataFrame, *aggs: Column) -> dict:
     return df.agg(*aggs).first().asDict()
 
 
-def adjusted_skew(n: Column, pop_skew: Column, std: Column) -> Column:
-    """Sample skewness adjusted for bias: g1 * sqrt(n(n-1)) / (n-2).
-
-    Null for fewer than 3 values, 0 for a constant column.
-    """
-    return (F.when(n < 3, F.lit(None).cast("double"))
-            .when(std == 0, F.lit(0.0))
-            .otherwise(pop_skew * F.sqrt(n * (n - 1)) / (n - 2)))
-
-
 def summary_stats(df: DataFrame, cols: list[str], with_nulls: bool = False) -> DataFrame:
     """One row per column: n, (nulls), mean, min, max, sample std, adjusted skew, exact median.
 
-    The columns are unpivoted and aggregated by column name in one
-    distributed pass; the medians come from ``exact_quantiles``. Nulls are
-    skipped.
+    The moments are aggregated in the same pass as the quantile sketch of
+    ``exact_quantiles``, so the whole summary takes two jobs; only a few
+    numbers per column reach the driver. Nulls are skipped.
     """
-    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
-        [], cols, "column_name", "v")
-    v = F.col("v")
-    stats = long.groupBy("column_name").agg(
-        F.count(v).alias("n"),
-        F.sum(F.when(v.isNull(), 1).otherwise(0)).cast("long").alias("nulls"),
-        F.avg(v).alias("mean"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-        F.stddev_samp(v).alias("std"),
-        F.skewness(v).alias("_g1"),
-        F.stddev_pop(v).alias("_sdp"),
-    )
-    medians = exact_quantiles(df, {c: F.col(c) for c in cols}, [0.5])
-    median_of = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(medians[(c, 0.5)]).cast("double"))])
-    out = stats.select(
-        "column_name", "n", "nulls", "mean", "min", "max",
-        F.when(F.col("n") < 2, F.lit(None).cast("double")).otherwise(F.col("std")).alias("std"),
-        adjusted_skew(F.col("n"), F.col("_g1"), F.col("_sdp")).alias("skew"),
-        F.element_at(median_of, F.col("column_name")).alias("median"),
-    )
-    if not with_nulls:
-        out = out.drop("nulls")
-    return out
+    extra = []
+    for i, c in enumerate(cols):
+        v = F.col(c).cast("double")
+        extra += [F.count(v).alias(f"n{i}"), F.sum(v.isNull().cast("long")).alias(f"z{i}"),
+                  F.avg(v).alias(f"m{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
+                  F.stddev_samp(v).alias(f"sd{i}"), F.stddev_pop(v).alias(f"sp{i}"), F.skewness(v).alias(f"g{i}")]
+    medians, row = exact_quantiles(df, {c: F.col(c) for c in cols}, [0.5], extra=extra)
+    out = []
+    for i, c in enumerate(cols):
+        n = row[f"n{i}"] or 0
+        std = row[f"sd{i}"] if n >= 2 else None
+        if n < 3:
+            skew = None
+        elif row[f"sp{i}"] == 0:
+            skew = 0.0
+        else:
+            skew = row[f"g{i}"] * math.sqrt(n * (n - 1)) / (n - 2)
+        values = [c, n] + ([row[f"z{i}"] or 0] if with_nulls else []) + [
+            row[f"m{i}"], row[f"lo{i}"], row[f"hi{i}"], std, skew, medians[(c, 0.5)]]
+        out.append(tuple(values))
+    schema = ("column_name string, n long, " + ("nulls long, " if with_nulls else "")
+              + "mean double, min double, max double, std double, skew double, median double")
+    return df.sparkSession.createDataFrame(out, schema)
 
 
 def histogram(df: DataFrame, cols: list[str], bins: int = 30, group_cols: list[str] | None = None,
@@ -108,24 +97,29 @@ def flag_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     return (sums.unpivot([], cols, "flag", "n").orderBy("n", "flag"))
 
 
-def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> dict:
+def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]], shift: float | None = None) -> dict:
     """Pearson r for each (a, b) pair over rows where both are present.
 
     One aggregate pass groups rows by their null pattern (which of the
     columns are present; at most 2^k patterns, in practice a handful) and
     takes, per pattern, the count, min, max, shifted sums and shifted
     cross-products of every column. Each pair then combines the patterns in
-    which both of its columns are present. The shift is one row's values,
-    which keeps the sums well conditioned; min and max decide exactly when a
+    which both of its columns are present. Values are shifted by one row's
+    values (or by ``shift`` when the caller knows where the data lies, such
+    as 0 for scaled columns), which keeps the sums well conditioned; min and
+    max decide exactly when a
     column is constant over the pair's rows, which gives null, as do fewer
     than two rows. r is clipped to [-1, 1] against rounding.
     """
     cols = list(dict.fromkeys([c for pair in pairs for c in pair]))
     idx = {c: i for i, c in enumerate(cols)}
     x = {c: F.col(c).cast("double") for c in cols}
-    probe = df.select(*[x[c].alias(c) for c in cols]).limit(1).collect()
-    shift = {c: (probe[0][c] if probe and probe[0][c] is not None else 0.0) for c in cols}
-    d = {c: x[c] - F.lit(shift[c]) for c in cols}
+    if shift is None:
+        probe = df.select(*[x[c].alias(c) for c in cols]).limit(1).collect()
+        shifts = {c: (probe[0][c] if probe and probe[0][c] is not None else 0.0) for c in cols}
+    else:
+        shifts = {c: float(shift) for c in cols}
+    d = {c: x[c] - F.lit(shifts[c]) for c in cols}
     mask = sum(F.col(c).isNotNull().cast("long") * (1 << idx[c]) for c in cols)
     needed = sorted({tuple(sorted((idx[a], idx[b]))) for a, b in pairs} | {(i, i) for i in idx.values()})
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -159,13 +153,13 @@ def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> dict:
     return out
 
 
-def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, cols: list[str], shift: float | None = None) -> DataFrame:
     """Pearson r for every ordered pair of columns, a = b included.
 
     One triangle of pairs is computed (see ``pair_correlations``) and mirrored.
     """
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    r = pair_correlations(df, pairs)
+    r = pair_correlations(df, pairs, shift)
     rows = []
     for (a, b), v in r.items():
         rows.append((a, b, v))

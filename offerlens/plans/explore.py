@@ -72,7 +72,8 @@ def event_flag_counts_from(enriched: DataFrame) -> DataFrame:
 
 
 def event_correlations_from(enriched_with_channels: DataFrame) -> DataFrame:
-    return correlation_matrix(enriched_with_channels, CORRELATION_COLUMNS)
+    """Pearson r for every pair of the numeric event columns; all are scaled to [0, 1] or 0/1 flags."""
+    return correlation_matrix(enriched_with_channels, CORRELATION_COLUMNS, shift=0.0)
 
 
 def explore_events_from(profile: DataFrame, portfolio: DataFrame, transcript: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def customer_features_from(profile: DataFrame, portfolio: DataFrame, transcript:
 def customer_feature_correlations_from(features: DataFrame) -> DataFrame:
     """Pearson r of each feature (age excepted) with the label; null for a constant column."""
     cols = [c for c in FEATURES if c != "age"]
-    r = pair_correlations(features, [(c, LABEL) for c in cols])
+    r = pair_correlations(features, [(c, LABEL) for c in cols], shift=0.0)
     return features.sparkSession.createDataFrame([(c, r[(c, LABEL)]) for c in cols], "feature string, r double")
 
 

@@ -64,12 +64,12 @@ def fit_profile_cleaning(profile: DataFrame, seed: int = DEFAULT_SEED) -> Profil
 
     The median and the clamping quantiles are exact (see ``exact_quantiles``).
     """
-    first = collect_one(profile, F.avg(_age0()).alias("m"), F.stddev_samp(_age0()).alias("s"))
-    median = exact_quantiles(profile, {"income": F.col("income")}, [0.5])[("income", 0.5)]
-    fit = ProfileFit(first["m"], first["s"], None, None, median, None, None)
-    second = collect_one(profile, F.avg(_age1(fit, seed)).alias("m"), F.stddev_samp(_age1(fit, seed)).alias("s"))
+    q1, first = exact_quantiles(profile, {"income": F.col("income")}, [0.5],
+                                extra=[F.avg(_age0()).alias("m"), F.stddev_samp(_age0()).alias("s")])
+    fit = ProfileFit(first["m"], first["s"], None, None, q1[("income", 0.5)], None, None)
+    q, second = exact_quantiles(profile, {"income": _income1(fit)}, INCOME_QUANTILES,
+                                extra=[F.avg(_age1(fit, seed)).alias("m"), F.stddev_samp(_age1(fit, seed)).alias("s")])
     fit.age_mean2, fit.age_std2 = second["m"], second["s"]
-    q = exact_quantiles(profile, {"income": _income1(fit)}, INCOME_QUANTILES)
     fit.income_lo, fit.income_hi = q[("income", INCOME_QUANTILES[0])], q[("income", INCOME_QUANTILES[1])]
     if fit.income_lo is None:
         fit.income_lo = fit.income_hi = None
