@@ -11,6 +11,11 @@
 
 The quantile is then read off by rank and interpolated linearly between the
 two order statistics around position (n - 1) p, as exact percentiles are.
+
+When the first pass shows that every column has few distinct values (an
+estimate at most ``SMALL_DISTINCT``), Spark's exact ``percentile`` is used
+instead: its single final task then holds a bounded map of value counts,
+and one job replaces the bracket steps.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from pyspark.sql import functions as F
 
 ACCURACY = 100_000
 MAX_BRACKET_VALUES = 2_000_000
+SMALL_DISTINCT = 500_000
 
 
 def _interpolate(lo_val: float, hi_val: float, frac: float) -> float:
@@ -45,9 +51,16 @@ def exact_quantiles(df: DataFrame, columns: dict[str, Column], probs, accuracy:
     edges = sorted({min(1.0, max(0.0, p + s * margin)) for p in probs for s in (-1, 0, 1)})
     aggs = []
     for k, n in enumerate(names):
-        aggs += [F.count(vals[n]).alias(f"n{k}"), F.percentile_approx(vals[n], edges, accuracy).alias(f"q{k}")]
+        aggs += [F.count(vals[n]).alias(f"n{k}"), F.approx_count_distinct(vals[n], 0.05).alias(f"d{k}")]
     first = df.agg(*aggs, *(extra or [])).first()
-    sketch = {n: (first[f"n{k}"], dict(zip(edges, first[f"q{k}"] or []))) for k, n in enumerate(names)}
+    if all((first[f"d{k}"] or 0) <= SMALL_DISTINCT for k in range(len(names))):
+        exact = df.agg(*[F.percentile(vals[n], F.array(*[F.lit(p) for p in probs])).alias(f"e{k}")
+                         for k, n in enumerate(names)]).first()
+        out = {(n, p): (exact[f"e{k}"][j] if exact[f"e{k}"] is not None and first[f"n{k}"] else None)
+               for k, n in enumerate(names) for j, p in enumerate(probs)}
+        return (out, first) if extra is not None else out
+    sk = df.agg(*[F.percentile_approx(vals[n], edges, accuracy).alias(f"q{k}") for k, n in enumerate(names)]).first()
+    sketch = {n: (first[f"n{k}"], dict(zip(edges, sk[f"q{k}"] or []))) for k, n in enumerate(names)}
 
     brackets = {}
     for n in names:

@@ -167,3 +167,18 @@ def test_exact_quantiles_with_heavy_ties_match_brute_force(spark):
     for p in probs:
         assert got[("x", p)] == pytest.approx(float(np.quantile(clean, p)), rel=1e-12)
     assert exact_quantiles(df.where("x IS NULL"), {"x": F.col("x")}, [0.5])[("x", 0.5)] is None
+
+
+def test_exact_quantiles_bracket_path_matches_percentile_path(spark, monkeypatch):
+    import random
+
+    from offerlens.operators import quantiles
+    rnd = random.Random(11)
+    vals = [rnd.gauss(0, 1) for _ in range(3000)] + [0.25] * 1000
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    probs = [0.01, 0.5, 0.9]
+    small = quantiles.exact_quantiles(df, {"x": F.col("x")}, probs)
+    monkeypatch.setattr(quantiles, "SMALL_DISTINCT", 0)
+    large = quantiles.exact_quantiles(df, {"x": F.col("x")}, probs, accuracy=300)
+    for p in probs:
+        assert small[("x", p)] == pytest.approx(large[("x", p)], rel=1e-12)
