@@ -99,14 +99,16 @@ def split_rows(df: DataFrame, key_cols: list[str], holdout: float = 0.2, eval_sh
     return ranked.withColumn(split_col, name).drop("_h", "_rank")
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str = "seen") -> DataFrame:
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str = "seen",
+                       n_rows: int | None = None) -> DataFrame:
     """Add the largest non-null ``value_col`` among rows earlier in ``order_col`` order.
 
     Null for the first row. Each range partition computes its running maximum
     with a vectorised pass, seeded with the maximum of all earlier partitions
-    (one number per partition, collected).
+    (one number per partition, collected). ``n_rows``, if given, sizes the
+    range partitions (an upper bound such as the raw table's row count will do).
     """
-    ranged = _ranged(df, [order_col])
+    ranged = _ranged(df, [order_col], n_rows)
     part_max = {r[0]: r[1] for r in ranged.groupBy(F.spark_partition_id().alias("p"))
                 .agg(F.max(value_col)).collect()}
     carry, acc = {}, None
