@@ -46,7 +46,7 @@ def join_events_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return join_events_profiles_from(read_table(spark, folder, "transcript"), read_table(spark, folder, "profile"))
 
 
-# Reference SQL (DuckDB) over views ``transcript``, ``portfolio`` and ``profile``.
+# Equivalent SQL (DuckDB), used by the tests to check each job, over views ``transcript``, ``portfolio`` and ``profile``.
 
 PARSE_EVENT_PAYLOAD_SQL = "WITH " + EVENTS_CTE + """
 SELECT row_id, COALESCE(offer_key, offer_key_alt) AS offer_id, amount, reward FROM ev"""

@@ -148,7 +148,7 @@ def table_shapes_of(spark: SparkSession, folder: str) -> DataFrame:
     return table_shapes({n: spark.read.parquet(f"{folder.rstrip('/')}/{n}.parquet") for n in names})
 
 
-# Reference SQL (DuckDB) over views ``profile``, ``portfolio`` and ``transcript``.
+# Equivalent SQL (DuckDB), used by the tests to check each job, over views ``profile``, ``portfolio`` and ``transcript``.
 
 def _scaled(c: str, src: str) -> str:
     return (f"CASE WHEN (SELECT max({c}) FROM {src}) > (SELECT min({c}) FROM {src}) THEN "

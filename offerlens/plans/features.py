@@ -168,7 +168,7 @@ def cut_off_customers(spark: SparkSession, folder: str, n: int = 100) -> DataFra
     return cut_off(feats.select(*KEYS), KEYS, n)
 
 
-# Reference SQL (DuckDB) over views ``profile``, ``portfolio`` and ``transcript``.
+# Equivalent SQL (DuckDB), used by the tests to check each job, over views ``profile``, ``portfolio`` and ``transcript``.
 
 def _sum_event(name: str) -> str:
     return f"CAST(sum(CASE WHEN event = '{name}' THEN 1 ELSE 0 END) AS BIGINT)"

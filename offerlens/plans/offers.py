@@ -107,7 +107,7 @@ def approx_distinct_customers_per_offer(spark: SparkSession, folder: str) -> Dat
     return approx_distinct_customers_per_offer_from(read_table(spark, folder, "transcript"))
 
 
-# Reference SQL (DuckDB) over views ``portfolio`` and ``transcript``.
+# Equivalent SQL (DuckDB), used by the tests to check each job, over views ``portfolio`` and ``transcript``.
 
 EVENTS_CTE = """
 ev AS (

@@ -164,7 +164,7 @@ def profile_summary_stats(spark: SparkSession, folder: str) -> DataFrame:
     return profile_summary_stats_from(read_table(spark, folder, "profile"))
 
 
-# Reference SQL (DuckDB) for the profile jobs, over a view named ``profile``.
+# Equivalent SQL (DuckDB), used by the tests to check each job, for the profile jobs, over a view named ``profile``.
 
 def _sql_uniform(purpose: str, seed: int = DEFAULT_SEED) -> str:
     return (f"((('0x' || substr(md5('{seed}:{purpose}:' || CAST(row_id AS VARCHAR)), 1, 13))::BIGINT + 0.5)"
