@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.operators.joins import bounded_broadcast
+from offerlens.operators.joins import MAX_BROADCAST_ROWS
 from offerlens.operators.quantiles import exact_quantiles
 
 
@@ -59,8 +59,10 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 30, group_cols: list[s
     Bins 1..``bins`` split [min, max]; v goes to floor(bins (v - min) / (max - min)) + 1
     and the maximum to the last bin. A constant column uses [v - 0.5, v + 0.5].
     ``extra_cells`` maps a column to the values it must show for every bin
-    (for example a label with both classes). Everything stays distributed: the
-    per-group ranges are a small table joined back to the rows.
+    (for example a label with both classes). The per-group ranges are one
+    aggregate pass; they are collected only when their row count is within
+    the broadcast bound and then joined back to the rows as a broadcast, else
+    they stay a distributed table.
     """
     group_cols = list(group_cols or [])
     extra_cells = dict(extra_cells or {})
@@ -74,7 +76,11 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 30, group_cols: list[s
         F.when(F.col("_mx") > F.col("_mn"), F.col("_mn")).otherwise(F.col("_mn") - 0.5).alias("_lo"),
         F.when(F.col("_mx") > F.col("_mn"), F.col("_mx")).otherwise(F.col("_mx") + 0.5).alias("_hi"),
     )
-    binned = long.join(bounded_broadcast(ranges), keys)
+    spark = df.sparkSession
+    rows = ranges.limit(MAX_BROADCAST_ROWS + 1).collect()
+    if len(rows) <= MAX_BROADCAST_ROWS:
+        ranges = F.broadcast(spark.createDataFrame(rows, ranges.schema))
+    binned = long.join(ranges, keys)
     bin_expr = F.least(
         F.floor(F.lit(float(bins)) * (F.col("v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))).cast("int") + 1,
         F.lit(bins))
