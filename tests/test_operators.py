@@ -182,3 +182,15 @@ def test_exact_quantiles_bracket_path_matches_percentile_path(spark, monkeypatch
     large = quantiles.exact_quantiles(df, {"x": F.col("x")}, probs, accuracy=300)
     for p in probs:
         assert small[("x", p)] == pytest.approx(large[("x", p)], rel=1e-12)
+
+
+def test_cut_off_large_path_equals_top_k(spark, monkeypatch):
+    df = spark.range(0, 3000).select((F.col("id") * 7 % 3001).cast("string").alias("person"),
+                                     F.col("id").alias("profile_row_id")).repartition(5)
+    keys = ["person", "profile_row_id"]
+    small_pos = sorted(tuple(r) for r in order.cut_off(df, keys, 1200).collect())
+    small_neg = sorted(tuple(r) for r in order.cut_off(df, keys, -700).collect())
+    monkeypatch.setattr(order, "SMALL_LIMIT", 0)
+    assert sorted(tuple(r) for r in order.cut_off(df, keys, 1200).collect()) == small_pos
+    assert sorted(tuple(r) for r in order.cut_off(df, keys, -700).collect()) == small_neg
+    assert len(small_pos) == 1200 and len(small_neg) == 2300

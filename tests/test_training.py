@@ -97,3 +97,13 @@ def test_plateau_schedule_halves_rate():
     for loss in [1.0, 1.0, 1.0, 1.0, 1.0]:
         s.step(loss)
     assert s.lr == pytest.approx(0.05)
+
+
+def test_rate_is_recorded_and_never_rises_with_gradient_descent(spark, tmp_path):
+    df = _separable(spark, 200)
+    train, ev = df.where("profile_row_id % 5 != 0"), df.where("profile_row_id % 5 = 0")
+    cfg = TrainConfig(hidden=(4,), rounds=6, iters_per_round=2, solver="gd", lr=0.05, patience=1)
+    _, history = TR.train_with_validation(train, ev, ["x1", "x2"], cfg, TR.Run(str(tmp_path / "gd")))
+    rates = [h["lr"] for h in history]
+    assert all(r is not None for r in rates) and rates[0] == 0.05
+    assert all(b <= a for a, b in zip(rates, rates[1:]))
