@@ -231,7 +231,9 @@ def start_score_monitor(spark: SparkSession, source: str, out: str, checkpoint:
     s = score_stream(spark, source, max_files_per_trigger).dropDuplicates(["score_id"])
     logit = F.col("logit")
     usable = logit.isNotNull() & ~F.isnan(logit)
-    sums = s.groupBy("model_version", F.to_date("scored_at").alias("day")).agg(
+    # The UTC calendar day, whatever the session time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("scored_at") / F.lit(86_400_000_000)).cast("int"))
+    sums = s.groupBy("model_version", utc_day.alias("day")).agg(
         F.count(F.lit(1)).alias("records"), F.sum((~usable).cast("long")).alias("null_logits"),
         F.sum(F.when(usable, logit)).alias("logit_sum"), F.sum(usable.cast("long")).alias("logit_n"),
         F.sum((usable & (logit > 0)).cast("long")).alias("positive"))
