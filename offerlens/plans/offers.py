@@ -162,14 +162,12 @@ SELECT ch.channel, CAST(COALESCE(received, 0) AS BIGINT) AS received, CAST(COALE
 FROM ch LEFT JOIN per USING (channel)"""
 
 
-def offer_response_latency_from(transcript: DataFrame, portfolio: DataFrame) -> DataFrame:
-    """How fast each offer converts: per offer, customer-offer pairs with a receipt, how many were
-    viewed and completed at or after the first receipt, completions without a prior view, and the
-    exact median hours from first receipt to first view and to first completion.
+def offer_pairs(transcript: DataFrame) -> DataFrame:
+    """Per (person, offer id): first receipt, view and completion hour (null when absent).
 
-    Everything is an aggregate: first times per (person, offer) combine map-side, so a customer
-    with a huge share of the log adds no skew. The per-offer medians hold one count per distinct
-    hour difference, at most the campaign's length in hours.
+    Distinct events with a person, a time and an offer id under either key; the
+    first times combine map-side, so a customer with a huge share of the log
+    adds no skew.
     """
     ev = parsed_events(transcript, "person", "event", "time", "offer_key", "offer_key_alt")
     ev = ev.withColumn("offer_id", any_offer_key()).where(
@@ -178,9 +176,31 @@ def offer_response_latency_from(transcript: DataFrame, portfolio: DataFrame) ->
     def first(name: str):
         return F.min(F.when(F.col("event") == name, F.col("time")))
 
-    pairs = ev.groupBy("person", "offer_id").agg(
+    return ev.groupBy("person", "offer_id").agg(
         first("offer received").alias("received_at"), first("offer viewed").alias("viewed_at"),
-        first("offer completed").alias("completed_at")).where(F.col("received_at").isNotNull())
+        first("offer completed").alias("completed_at"))
+
+
+def customer_offer_funnel_from(transcript: DataFrame) -> DataFrame:
+    """Per customer and offer: first receipt, view and completion, and whether the offer was
+    completed without having been viewed first (a completion that the offer did not cause)."""
+    pairs = offer_pairs(transcript)
+    done = F.col("completed_at").isNotNull()
+    unviewed = done & (F.col("viewed_at").isNull() | (F.col("viewed_at") > F.col("completed_at")))
+    return pairs.select("person", "offer_id", "received_at", "viewed_at", "completed_at",
+                        unviewed.alias("completed_without_view"))
+
+
+def offer_response_latency_from(transcript: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """How fast each offer converts: per offer, customer-offer pairs with a receipt, how many were
+    viewed and completed at or after the first receipt, completions without a prior view, and the
+    exact median hours from first receipt to first view and to first completion.
+
+    Everything is an aggregate: first times per (person, offer) combine map-side, so a customer
+    with a huge share of the log adds no skew. The per-offer medians hold one count per distinct
+    hour difference, at most the campaign's length in hours.
+    """
+    pairs = offer_pairs(transcript).where(F.col("received_at").isNotNull())
     viewed = F.col("viewed_at") >= F.col("received_at")
     completed = F.col("completed_at") >= F.col("received_at")
     unviewed = completed & (F.col("viewed_at").isNull() | (F.col("viewed_at") > F.col("completed_at")))
@@ -201,6 +221,10 @@ def offer_response_latency_from(transcript: DataFrame, portfolio: DataFrame) ->
                       "median_hours_to_view", "median_hours_to_complete")
 
 
+def customer_offer_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_offer_funnel_from(read_table(spark, folder, "transcript"))
+
+
 def offer_response_latency(spark: SparkSession, folder: str) -> DataFrame:
     return offer_response_latency_from(read_table(spark, folder, "transcript"), read_table(spark, folder, "portfolio"))
 
@@ -225,3 +249,16 @@ SELECT offer_id, p.offer_type, count(*) AS pairs,
          AS median_hours_to_complete
 FROM pairs LEFT JOIN portfolio p ON p.id = pairs.offer_id
 GROUP BY offer_id, p.offer_type"""
+
+CUSTOMER_OFFER_FUNNEL_SQL = "WITH " + EVENTS_CTE + """,
+e AS (SELECT person, event, time, COALESCE(offer_key, offer_key_alt) AS offer_id FROM ev
+      WHERE person IS NOT NULL AND time IS NOT NULL AND COALESCE(offer_key, offer_key_alt) IS NOT NULL),
+pairs AS (
+  SELECT person, offer_id,
+         min(CASE WHEN event = 'offer received' THEN time END) AS received_at,
+         min(CASE WHEN event = 'offer viewed' THEN time END) AS viewed_at,
+         min(CASE WHEN event = 'offer completed' THEN time END) AS completed_at
+  FROM e GROUP BY person, offer_id)
+SELECT person, offer_id, received_at, viewed_at, completed_at,
+       completed_at IS NOT NULL AND (viewed_at IS NULL OR viewed_at > completed_at) AS completed_without_view
+FROM pairs"""
