@@ -91,6 +91,34 @@ def approx_distinct_customers_per_offer_from(transcript: DataFrame, rsd: float =
     return ev.groupBy("offer_id").agg(F.approx_count_distinct("person", rsd).cast("long").alias("customers"))
 
 
+def channel_reach_by_segment_from(transcript: DataFrame, portfolio: DataFrame, profile: DataFrame) -> DataFrame:
+    """Per channel and gender segment: offers received and completed, and the completion rate.
+
+    Events of catalogue offers are counted per customer and channel first (map-side, so a hot
+    customer adds no skew), then each profile record of the customer adds its customer's counts
+    to its segment: gender trimmed and upper-cased, ``Unknown`` when missing, ``no profile`` for
+    customers without a record.
+    """
+    ev = parsed_events(transcript, "person", "event", "offer_key", "offer_key_alt").withColumn(
+        "offer_id", any_offer_key()).where(F.col("person").isNotNull() & F.col("offer_id").isNotNull())
+    channels = portfolio.select(F.col("id").alias("offer_id"),
+                                F.explode(F.array_distinct(list_literal_elements("channels"))).alias("channel"))
+    per = ev.join(bounded_broadcast(channels), "offer_id").groupBy("person", "channel").agg(
+        F.sum(is_event("offer received")).alias("received"), F.sum(is_event("offer completed")).alias("completed"))
+    recs = profile.select(F.col("id").alias("person"),
+                          F.coalesce(F.upper(F.trim(F.col("gender"))), F.lit("Unknown")).alias("gender"))
+    j = per.join(recs, "person", "left").withColumn("gender", F.coalesce(F.col("gender"), F.lit("no profile")))
+    out = j.groupBy("channel", "gender").agg(F.sum("received").cast("long").alias("received"),
+                                              F.sum("completed").cast("long").alias("completed"))
+    return out.withColumn("completion_rate", F.when(F.col("received") == 0, F.lit(None).cast("double"))
+                          .otherwise(F.col("completed") / F.col("received")))
+
+
+def channel_reach_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return channel_reach_by_segment_from(read_table(spark, folder, "transcript"), read_table(spark, folder, "portfolio"),
+                                         read_table(spark, folder, "profile"))
+
+
 def encode_offers(spark: SparkSession, folder: str) -> DataFrame:
     return encode_offers_from(read_table(spark, folder, "portfolio"))
 
@@ -262,3 +290,19 @@ pairs AS (
 SELECT person, offer_id, received_at, viewed_at, completed_at,
        completed_at IS NOT NULL AND (viewed_at IS NULL OR viewed_at > completed_at) AS completed_without_view
 FROM pairs"""
+
+CHANNEL_REACH_BY_SEGMENT_SQL = "WITH " + EVENTS_CTE + """,
+ch AS (SELECT * FROM (VALUES ('web'), ('email'), ('mobile'), ('social')) t(channel)),
+oc AS (SELECT p.id AS offer_id, ch.channel FROM portfolio p JOIN ch ON regexp_matches(p.channels, '[''"]' || ch.channel || '[''"]')),
+per AS (
+  SELECT ev.person, oc.channel,
+         sum(CASE WHEN event = 'offer received' THEN 1 ELSE 0 END) AS received,
+         sum(CASE WHEN event = 'offer completed' THEN 1 ELSE 0 END) AS completed
+  FROM ev JOIN oc ON oc.offer_id = COALESCE(ev.offer_key, ev.offer_key_alt)
+  WHERE ev.person IS NOT NULL GROUP BY ev.person, oc.channel),
+recs AS (SELECT id AS person, COALESCE(upper(trim(gender)), 'Unknown') AS gender FROM profile),
+j AS (SELECT per.channel, COALESCE(recs.gender, 'no profile') AS gender, per.received, per.completed
+      FROM per LEFT JOIN recs USING (person))
+SELECT channel, gender, CAST(sum(received) AS BIGINT) AS received, CAST(sum(completed) AS BIGINT) AS completed,
+       CASE WHEN sum(received) = 0 THEN NULL ELSE sum(completed) / sum(received) END AS completion_rate
+FROM j GROUP BY channel, gender"""

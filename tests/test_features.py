@@ -11,6 +11,7 @@ from tests.conftest import check_against_sql
     (O.channel_performance, O.CHANNEL_PERFORMANCE_SQL, ["channel"]),
     (O.offer_response_latency, O.OFFER_RESPONSE_LATENCY_SQL, ["offer_id"]),
     (O.customer_offer_funnel, O.CUSTOMER_OFFER_FUNNEL_SQL, ["person", "offer_id"]),
+    (O.channel_reach_by_segment, O.CHANNEL_REACH_BY_SEGMENT_SQL, ["channel", "gender"]),
     (FE.customer_rollup, FE.CUSTOMER_ROLLUP_SQL, ["person"]),
     (FE.label_customers, FE.LABEL_CUSTOMERS_SQL, ["person"]),
     (FE.customer_features, FE.CUSTOMER_FEATURES_SQL, ["person", "profile_row_id"]),
