@@ -16,7 +16,7 @@ from offerlens.functions.scalar import clip, coerce_numeric, date_to_epoch
 from offerlens.operators.clean import gaussian_draw
 from offerlens.operators.encode import fit_minmax, minmax_expr
 from offerlens.operators.quantiles import exact_quantiles
-from offerlens.operators.stats import collect_one, summary_stats
+from offerlens.operators.stats import summary_stats
 from offerlens.sources.tables import read_table
 
 AGE_LO, AGE_HI, AGE_OUTLIER = 18.0, 100.0, 100.0
