@@ -26,5 +26,13 @@ def test_histogram_counts_sum_to_non_null(spark, folder):
 
 
 def test_explore_events_reports(spark, folder):
+    from offerlens.operators.order import split_sizes
     out = X.explore_events(spark, folder).toPandas()
     assert set(out.report) == {"shape", "summary", "histogram", "flags", "correlation"}
+    shapes = out[out.report == "shape"].set_index(["item", "metric"])["value"]
+    n = X.enriched_events(spark, folder).count()
+    train, test, ev = split_sizes(n)
+    assert shapes[("dataset", "rows")] == n and shapes[("dataset", "columns")] == len(X.ENRICHED_COLUMNS)
+    assert (shapes[("train", "rows")], shapes[("test", "rows")], shapes[("eval", "rows")]) == (train, test, ev)
+    corr = out[out.report == "correlation"]
+    assert len(corr) == len(X.CORRELATION_COLUMNS) ** 2 and (corr.value.dropna().abs() <= 1).all()
