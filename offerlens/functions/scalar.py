@@ -38,10 +38,13 @@ def parse_payload(c, strict: bool = True) -> Column:
     """Parse a dict-literal payload (single or double quotes) into a struct.
 
     With ``strict`` a payload that is not a dict literal fails the job;
-    otherwise it yields null so callers can quarantine it.
+    otherwise the struct's ``_malformed`` field holds such a payload's text
+    (and is null for a good one) so callers can quarantine it.
     """
-    mode = "FAILFAST" if strict else "PERMISSIVE"
-    return F.from_json(_col(c), PAYLOAD_SCHEMA, {"mode": mode, "allowSingleQuotes": "true"})
+    if strict:
+        return F.from_json(_col(c), PAYLOAD_SCHEMA, {"mode": "FAILFAST", "allowSingleQuotes": "true"})
+    return F.from_json(_col(c), PAYLOAD_SCHEMA + ", `_malformed` STRING",
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed", "allowSingleQuotes": "true"})
 
 
 def list_literal_elements(c) -> Column:

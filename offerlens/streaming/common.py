@@ -105,7 +105,8 @@ def typed_events(batch: DataFrame) -> DataFrame:
     p = parse_payload("value", strict=False)
     return batch.select(
         "row_id", "person", F.lower(F.trim(F.col("event"))).alias("event"), "time", "value", p.alias("p"),
-    ).select("row_id", "person", "event", "time", "value", F.col("p").isNotNull().alias("ok"),
+    ).select("row_id", "person", "event", "time", "value",
+             (F.col("p").isNotNull() & F.col("p._malformed").isNull()).alias("ok"),
              F.coalesce(F.col("p.`offer id`"), F.col("p.offer_id")).alias("offer_id"),
              F.col("p.amount").alias("amount"), F.col("p.reward").alias("reward"))
 

@@ -34,3 +34,40 @@ def test_copies_across_batches_and_replay(spark, tmp_path):
     ids = spark.read.parquet(state.seen_ids)
     assert ids.groupBy("row_id").count().where(F.col("count") > 1).count() == 0
     assert state.carry(spark, 2) == 100
+
+
+def test_ingest_restart_neither_loses_nor_repeats_rows(spark, tmp_path):
+    import os
+
+    from offerlens.streaming import jobs
+    from offerlens.streaming.common import run_until_done
+
+    source, out, ckpt = (str(tmp_path / d) for d in ("source", "out", "ckpt"))
+    os.makedirs(source)
+    portfolio = spark.createDataFrame([(0, 5, "['web']", 5, 7, "bogo", "o1")],
+                                      "row_id long, reward int, channels string, difficulty int, duration int, "
+                                      "offer_type string, id string")
+    first = [(1, "a", "offer received", "{'offer id': 'o1'}", 0), (2, "b", " Transaction", "{'amount': 2.5}", 1)]
+    # made-up later file: a copy of row 2, a new row, and a payload that is not a dict literal
+    second = [(2, "b", " Transaction", "{'amount': 2.5}", 1), (3, "c", "offer completed", "{'offer_id': 'zz', 'reward': 5}", 3),
+              (4, "d", "transaction", "not a dict", 4)]
+    schema = "row_id long, person string, event string, value string, time int"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(tmp_path / "f1"))
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(str(tmp_path / "f2"))
+
+    def land(folder, name, stamp):
+        part = [f for f in os.listdir(folder) if f.endswith(".parquet")][0]
+        dest = os.path.join(source, name)
+        os.replace(os.path.join(folder, part), dest)
+        os.utime(dest, (stamp, stamp))
+
+    land(str(tmp_path / "f1"), "chunk-0.parquet", 1_000_000)
+    run_until_done(jobs.start_ingest_events(spark, source, portfolio, out, ckpt))
+    land(str(tmp_path / "f2"), "chunk-1.parquet", 2_000_000)
+    run_until_done(jobs.start_ingest_events(spark, source, portfolio, out, ckpt))
+
+    events = {r.row_id: r for r in jobs.read_ingested_events(spark, out).collect()}
+    assert sorted(events) == [1, 2, 3]
+    assert events[2].event == "transaction" and events[2].amount == 2.5
+    assert events[1].known_offer and not events[3].known_offer and events[3].offer_id == "zz"
+    assert [r.row_id for r in spark.read.parquet(f"{out}/quarantine").collect()] == [4]
