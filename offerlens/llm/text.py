@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -50,6 +51,21 @@ def slices(texts: pa.Array, limit: int = 4_000_000) -> Iterator[list[bytes]]:
         start = stop
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, sizes: dict[int, int], longest: int) -> tuple[list[bytes], np.ndarray]:
+    """Texts and labels to train on: for each value of ``label``, up to so many rows, drawn by hash.
+
+    Texts of more than ``longest`` bytes are left out, so the sample's size has
+    a fixed bound. ``docs`` and ``labels`` meet on doc_id.
+    """
+    drawn = [labels.where(F.col(label) == value).select("doc_id", label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+             for value, size in sizes.items()]
+    ids = reduce(DataFrame.union, drawn)
+    rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.octet_length("text") <= longest)
+            .join(F.broadcast(ids), "doc_id").select("doc_id", label, "text").collect())
+    rows.sort()
+    return [r.text.encode() for r in rows], np.array([r[label] for r in rows], np.int64)
+
+
 def word_count(text):
     """Number of words in a text column; null counts as none. Runs in the JVM."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")

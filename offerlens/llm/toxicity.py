@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm.text import documents, same_spans, slices, span_hashes, word_spans
+from offerlens.llm.text import documents, labelled_sample, same_spans, slices, span_hashes, word_spans
 
 WINDOW, STRIDE = 16, 12
 WORDS, GRAMS = 1 << 14, 1 << 15  # rows of the two embedding tables; words and characters are hashed to them
@@ -230,13 +230,8 @@ def train_on(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityMode
     ``CLEAN_SAMPLE`` labelled ids that meet ``usable`` are drawn by hash, and
     of their texts those of up to ``LONGEST`` bytes are read.
     """
-    known = labels.where(usable & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    chosen = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for k, n in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))]
-    text = F.coalesce("text", F.lit(""))
-    rows = (docs.select("doc_id", text.alias("text")).where(F.octet_length("text") <= LONGEST)
-            .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("doc_id", "text", "toxic").collect())
-    rows.sort(key=lambda r: (r.doc_id, r.toxic, r.text))
-    return train([r.text.encode() for r in rows], np.array([r.toxic for r in rows], np.int64))
+    sizes = {1: TOXIC_SAMPLE, 0: CLEAN_SAMPLE}
+    return train(*labelled_sample(docs, labels.where(usable), "toxic", sizes, LONGEST))
 
 
 def scored(df: DataFrame, model: ToxicityModel, text_col: str = "text", name: str = "score") -> DataFrame:
@@ -245,8 +240,7 @@ def scored(df: DataFrame, model: ToxicityModel, text_col: str = "text", name: st
     Whole texts are scored. Null and empty texts are one empty window; repeated
     rows get equal scores; other columns stay; an empty table stays empty.
     """
-    weights = {k: v for k, v in model.p.items()}
-    shared = df.sparkSession.sparkContext.broadcast(weights)
+    shared = df.sparkSession.sparkContext.broadcast(model.p)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -257,9 +251,9 @@ def scored(df: DataFrame, model: ToxicityModel, text_col: str = "text", name: st
     return df.withColumn(name, score.asNondeterministic()(F.col(text_col)))
 
 
-def held_out(doc_id: Column | str = "doc_id") -> Column:
+def held_out() -> Column:
     """A fifth of all documents, whose labels are never learned from."""
-    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0 if isinstance(doc_id, str) else F.crc32(doc_id.cast("string")) % 5 == 0
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
 def fitted(spark: SparkSession, folder: str) -> ToxicityModel:
