@@ -94,6 +94,10 @@ def _batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number += 1
         ids, learn, sizes, tokens = (np.concatenate(x) for x in zip(*held))
         codes, words = pd.factorize(tokens)
+        often = np.argsort(-np.bincount(codes), kind="stable")  # small codes for common words take fewer bytes
+        rank = np.empty(len(words), np.uint32)
+        rank[often] = np.arange(len(words))
+        codes, words = rank[codes], words[often]
         counts = np.bincount(codes, np.repeat(learn, sizes), len(words)).astype(np.uint32)
         data = [pack(ids), pack(learn), pack(sizes.astype(np.uint32)), pack(codes.astype(np.uint32)), pack(words), pack(counts)]
         held.clear()
@@ -156,18 +160,25 @@ def _pairs_of(model: WordModel, parts: int, common: float):
             for batch, data, totals in zip(*(row.column(k).to_pylist() for k in range(3))):
                 ids, learn, sizes, codes, words = (unpack(x, t) for x, t in zip(data, (np.int64, np.uint8, np.uint32, np.uint32, np.uint64)))
                 totals = np.array(totals, np.int64)
-                text = np.repeat(np.arange(len(sizes)), sizes)
-                known = np.bincount(text, totals[codes] > 0, len(sizes)).astype(np.int64)
+                text = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
+                known = np.bincount(text, (totals > 0)[codes], len(sizes)).astype(np.int64)
                 base = np.bincount(text, model.base(totals)[codes], len(sizes))
                 yield _exchange([(-1 - batch, batch, TEXTS, [pack(ids), pack(sizes), pack(known), pack(base)])])
-                end = codes[-1]
-                before = np.append(end, codes[:-1])
+                before = np.append(codes[-1:], codes[:-1])
                 part = mixed_bits(words)
-                often = totals > common
-                place = np.where(often[before], mixed_bits(part[before] + part[codes]), part[before]) % np.uint64(parts)
-                order = np.lexsort((codes, before, place))
-                place, before, after, text = place[order], before[order], codes[order], text[order]
-                new = np.append(True, (before[1:] != before[:-1]) | (after[1:] != after[:-1]) | (place[1:] != place[:-1]))
+                place = (part % np.uint64(parts)).astype(np.uint32)[before]
+                often = np.flatnonzero((totals > common)[before])
+                place[often] = mixed_bits(part[before[often]] + part[codes[often]]) % np.uint64(parts)
+                # Pairs in the order of their words' hashes, whose first bytes then take little room.
+                ranked = np.argsort(words)
+                rank = np.empty(len(words), np.uint64)
+                rank[ranked] = np.arange(len(words))
+                bits = np.uint64(len(words).bit_length())
+                key = (place.astype(np.uint64) << bits | rank[before]) << bits | rank[codes]
+                order = np.argsort(key, kind="stable")
+                key, place, before, after, text = key[order], place[order], before[order], codes[order], text[order]
+                new = np.append(True, key[1:] != key[:-1])
+                del key, order
                 first = np.flatnonzero(new)
                 size = np.diff(np.append(first, len(new))).astype(np.uint32)
                 trained = np.add.reduceat(learn[text], first, dtype=np.uint32)
@@ -179,7 +190,7 @@ def _pairs_of(model: WordModel, parts: int, common: float):
                     heads = np.flatnonzero(np.append(True, u[1:] != u[:-1]))
                     out.append((int(place[first[a]]), batch, PAIRS, [
                         pack(words[u[heads]]), pack(totals[u[heads]]), pack(np.diff(np.append(heads, b - a)).astype(np.uint32)),
-                        pack(words[w] >> np.uint64(16)), pack(totals[w].astype(np.uint32)), pack(trained[a:b]), pack(size[a:b]),
+                        pack(words[w] >> np.uint64(24)), pack(totals[w].astype(np.uint32)), pack(trained[a:b]), pack(size[a:b]),
                         pack(text[tokens].astype(np.uint32))]))
                 yield _exchange(out)
     return send
@@ -219,7 +230,7 @@ def _scores_of(model: WordModel, common: float):
             text = unpack(r[7], np.uint32)
             own = slice(at, at + len(unpack(r[6], np.uint32)))
             at = own.stop
-            out.append((0, batch, SUMS, [pack(np.bincount(text, np.repeat(logs[own], sizes[own])))]))
+            out.append((0, batch, SUMS, [pack(np.bincount(text, np.repeat(logs[own], sizes[own])).astype(np.float32))]))
             left = np.repeat(open_pairs[own], sizes[own])
             if left.any():
                 out.append((0, batch, LEFT, [pack(text[left]), pack(np.repeat(distinct[history[own]], sizes[own])[left])]))
@@ -280,7 +291,7 @@ def katz_scores(df: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
         ids, sizes, known, base = (unpack(x, t) for x, t in zip(by_kind[TEXTS][0], (np.int64, np.uint32, np.int64, float)))
         score = np.zeros(len(ids))
         for (data,) in by_kind.get(SUMS, []):
-            own = unpack(data, float)
+            own = unpack(data, np.float32)
             score[:len(own)] += own
         for text, word in by_kind.get(LEFT, []):
             score += np.bincount(unpack(text, np.uint32), weights.reindex(unpack(word, np.uint64)).to_numpy(), len(ids))

@@ -53,5 +53,5 @@ def test_scores_against_plain_model(spark, common):
     for key, (tokens, known, base, score) in want.items():
         r = got[key]
         assert (r.n_tokens, r.n_known) == (tokens, known)
-        assert math.isclose(r.base_score, base, rel_tol=1e-9) and math.isclose(r.score, score, rel_tol=1e-9), (key, r.score, score)
+        assert math.isclose(r.base_score, base, rel_tol=1e-9) and math.isclose(r.score, score, rel_tol=1e-6), (key, r.score, score)
     assert katz.katz_scores(df.limit(0), F.col("learn")).count() == 0
