@@ -29,7 +29,7 @@ BLANKS = [*range(0x09, 0x0E), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028
 # States between characters. OPEN: an apostrophe here may begin a contraction.
 # ONE, TWO: inside a contraction, with so many letters to come.
 OPEN, CLOSED, ONE, TWO = range(4)
-CACHED_PIECES = 800_000
+CACHED_PIECES = 250_000
 LONG_PIECE = 48
 NONE = np.int32(2**31 - 1)
 
@@ -131,27 +131,32 @@ class BytePairEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.widths = np.array([len(x) for x in self.tokens], np.uint8)
         self.flat = np.frombuffer(b"".join(self.tokens), np.uint8)
         self.starts = np.cumsum(self.widths, dtype=np.int64) - self.widths
-        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        pairs = {}
+        self.cache: dict[str, bytes] = {}
+
+    @functools.cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of ids that merge, in order, and what they merge to; only encoding needs them."""
+        ranks, pairs = self.ranks, {}
         for token, rank in ranks.items():
             for i in range(1, len(token)):
                 left, right = ranks.get(token[:i]), ranks.get(token[i:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
-        self.keys = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[k] for k in self.keys.tolist()] + [NONE], np.int32)
-        self.cache: dict[str, bytes] = {}
+        keys = np.array(sorted(pairs), np.int64)
+        return keys, np.array([pairs[k] for k in keys.tolist()], np.int32)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys, merged = self.pairs
         key = left.astype(np.int64) << 32 | right
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(self.keys[at] == key, self.merged[at], NONE)
+        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        return np.where(keys[at] == key, merged[at], NONE)
 
     def _merge_many(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of pieces of one length: in each round, every piece merges its lowest pair."""
@@ -278,7 +283,7 @@ def encode(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabu
         encoder = _encoder(data.value)
         for batch in batches:
             at = 0
-            for part in slices(batch.column(1), 2_000_000):
+            for part in slices(batch.column(1), 1_000_000):
                 ids = encoder.encode([x.decode() for x in part])
                 widths = [encoder.widths[np.frombuffer(x, np.uint32)].tobytes() for x in ids]
                 yield pa.RecordBatch.from_arrays(
@@ -297,7 +302,7 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     @F.arrow_udf("binary")
     def text(ids: pa.Array) -> pa.Array:
         encoder = _encoder(data.value)
-        return pa.array([x for part in slices(ids) for x in encoder.decode(part)], pa.binary())
+        return pa.array([x for part in slices(ids, 1_000_000) for x in encoder.decode(part)], pa.binary())
 
     return encoded.withColumn("decoded", text.asNondeterministic()("ids"))
 
