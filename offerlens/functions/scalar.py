@@ -16,14 +16,19 @@ EVENT_NAMES = ("offer received", "offer viewed", "offer completed", "transaction
 PAYLOAD_SCHEMA = "`offer id` STRING, `offer_id` STRING, `amount` DOUBLE, `reward` INT"
 
 
+# Decimal numbers. A cast alone would also take Java's own forms, such as 47d or 0x1p3.
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def coerce_numeric(c) -> Column:
     """Text to double: trimmed, and anything that is not a finite number becomes null."""
-    x = F.trim(_col(c)).try_cast("double")
-    return F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(x)
+    text = F.trim(_col(c))
+    x = F.when(text.rlike(DECIMAL), text.try_cast("double"))
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
 def date_to_epoch(c, fmt: str = "yyyyMMdd") -> Column:
@@ -31,7 +36,9 @@ def date_to_epoch(c, fmt: str = "yyyyMMdd") -> Column:
 
     An impossible date fails the job, as silent nulls would hide bad input.
     """
-    return F.unix_date(F.to_date(_col(c).cast("string"), fmt))
+    text = _col(c).cast("string")
+    day = F.unix_date(F.try_to_date(text, fmt))
+    return F.when(text.isNotNull() & day.isNull(), F.raise_error(F.concat(F.lit("not a date: "), text)).cast("int")).otherwise(day)
 
 
 def parse_payload(c, strict: bool = True) -> Column:

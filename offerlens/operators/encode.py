@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from offerlens.functions.scalar import list_literal_elements
 from offerlens.operators.stats import collect_one
 
-MAX_CATEGORIES = 1000
-
 
 def fit_minmax(df: DataFrame, cols: list[str]) -> dict[str, tuple]:
     """Min and max of each column in one aggregate pass."""
@@ -36,17 +34,23 @@ def minmax_scale(df: DataFrame, cols: list[str], stats: dict | None = None) -> D
     return df.withColumns({c: minmax_expr(c, *stats[c]) for c in cols})
 
 
-def _safe(v: str) -> str:
-    return re.sub(r"[^0-9A-Za-z]+", "_", str(v)).strip("_")
+def flag_names(prefix: str, values: list) -> dict:
+    """A column name for each value; values that differ only in signs or spacing get numbers."""
+    names, taken = {}, set()
+    for v in values:
+        name = base = f"{prefix}_" + re.sub(r"[^0-9A-Za-z]+", "_", str(v)).strip("_")
+        number = 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{base}_{number}"
+        taken.add(name.lower())
+        names[v] = name
+    return names
 
 
-def categories_of(df: DataFrame, col: str, max_categories: int = MAX_CATEGORIES) -> list:
-    """Sorted distinct non-null values, refusing more than ``max_categories``."""
-    vals = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct()
-            .limit(max_categories + 1).collect()]
-    if len(vals) > max_categories:
-        raise ValueError(f"{col} has more than {max_categories} categories")
-    return sorted(vals)
+def categories_of(df: DataFrame, col: str) -> list:
+    """Sorted distinct non-null values. Each becomes a column, so all of them are wanted here."""
+    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
 
 
 def one_hot(df: DataFrame, col: str, categories=None, prefix: str | None = None, keep_source: bool = False,
@@ -58,7 +62,7 @@ def one_hot(df: DataFrame, col: str, categories=None, prefix: str | None = None,
     """
     cats = list(categories) if categories is not None else categories_of(df, col)
     prefix = prefix or col
-    flags = {f"{prefix}_{_safe(v)}": F.col(col).eqNullSafe(F.lit(v)).cast("double") for v in cats}
+    flags = {name: F.col(col).eqNullSafe(F.lit(v)).cast("double") for v, name in flag_names(prefix, cats).items()}
     if null_name is not None:
         flags[f"{prefix}_{null_name}"] = F.col(col).isNull().cast("double")
     out = df.withColumns(flags)
@@ -78,8 +82,7 @@ def multi_hot(df: DataFrame, col: str, categories=None, mode: str = "elements",
         return one_hot(df, col, categories, prefix, keep_source)
     elems = list_literal_elements(col)
     if categories is None:
-        categories = sorted(r[0] for r in df.select(F.explode(elems).alias("e")).distinct()
-                            .limit(MAX_CATEGORIES + 1).collect())
-    out = df.withColumns({f"{prefix}_{_safe(v)}": F.array_contains(elems, F.lit(v)).cast("double")
-                          for v in categories})
+        categories = categories_of(df.select(F.explode(elems).alias("e")), "e")
+    out = df.withColumns({name: F.array_contains(elems, F.lit(v)).cast("double")
+                          for v, name in flag_names(prefix, categories).items()})
     return out if keep_source else out.drop(col)

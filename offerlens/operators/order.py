@@ -18,19 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlens.operators.joins import bounded_broadcast
-from offerlens.session import checkpoint_dir
+from offerlens.session import checkpointed
 
 ROWS_PER_RANGE = 500_000
 SMALL_LIMIT = 100_000
 
 
 def _ranged(df: DataFrame, order_cols: list[str], n_rows: int | None = None) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
     if n_rows is None:
         n_rows = df.count()
     parts = max(1, math.ceil(n_rows / ROWS_PER_RANGE))
     ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
-    return ranged.checkpoint(eager=True)
+    return checkpointed(ranged)
 
 
 def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank", n_rows: int | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from offerlens.operators.stats import correlation_matrix, flag_counts, histogram
 from offerlens.plans.events import parsed_events
 from offerlens.plans.offers import CHANNELS, EVENTS_CTE, OFFER_TYPES, encode_offers_from
 from offerlens.plans.profiles import CLEAN_PROFILES_CTE, GENDER_FLAGS, clean_profiles_from
+from offerlens.session import checkpointed
 from offerlens.sources.tables import read_table
 
 EVENT_FLAGS = ["event_offer_received", "event_offer_viewed", "event_offer_completed", "event_transaction"]
@@ -83,7 +84,7 @@ def explore_events_from(profile: DataFrame, portfolio: DataFrame, transcript: Da
     report reads it from there: shapes of the table and of an 80/10/10 split,
     summary statistics, histograms, flag counts and correlations.
     """
-    enriched = enriched_events_from(profile, portfolio, transcript, with_channels=True).checkpoint(eager=True)
+    enriched = checkpointed(enriched_events_from(profile, portfolio, transcript, with_channels=True))
     spark = enriched.sparkSession
     n = enriched.count()
     train, test, ev = split_sizes(n)
@@ -123,7 +124,8 @@ def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_summary_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of the enriched events; the rows are checkpointed once and read by each pass."""
-    return event_summary_stats_from(enriched_events_from(*_tables(spark, folder)).checkpoint(eager=True))
+    return event_summary_stats_from(
+        checkpointed(enriched_events_from(*_tables(spark, folder)).select(*SUMMARY_COLUMNS)))
 
 
 def event_histograms(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from offerlens.operators.stats import collect_one, pair_correlations
 from offerlens.plans.events import any_offer_key, cents, is_event, parsed_events
 from offerlens.plans.offers import EVENTS_CTE, OFFER_TYPES
 from offerlens.plans.profiles import CLEANED_PROFILE_CTE, GENDER_FLAGS, cleaned_profile_values
-from offerlens.session import output_dir
+from offerlens.session import checkpointed, output_dir
 from offerlens.sources.sinks import write_table
 from offerlens.sources.tables import read_table
 
@@ -109,7 +109,7 @@ def customer_features_from(profile: DataFrame, portfolio: DataFrame, transcript:
     the scaler and applying it read the rows once instead of recomputing the
     event aggregation.
     """
-    rows = unscaled_customer_rows(profile, portfolio, transcript, seed).checkpoint(eager=True)
+    rows = checkpointed(unscaled_customer_rows(profile, portfolio, transcript, seed))
     stats = fit_minmax(rows, FEATURES)
     return rows.select(*KEYS, *[minmax_expr(c, *stats[c]).alias(c) for c in FEATURES], LABEL)
 

@@ -3,6 +3,7 @@ so later stages start from the written data rather than from the lineage."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,6 +15,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A written Parquet table; one without any rows yet is empty, with columns ``schema``."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Overwrite ``path`` with ``df`` and return the written table."""
     writer = df.write.mode("overwrite").format(fmt)
@@ -22,7 +33,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    reader = df.sparkSession.read.schema(df.schema) if fmt != "parquet" else df.sparkSession.read
+    reader = df.sparkSession.read.schema(df.schema)  # an empty table has no files to tell its columns
     if fmt == "csv":
         reader = reader.option("header", True)
     return reader.format(fmt).load(path)

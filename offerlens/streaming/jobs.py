@@ -16,7 +16,8 @@ from offerlens.functions.scalar import parse_payload
 from offerlens.operators.joins import bounded_broadcast
 from offerlens.plans.events import cents
 from offerlens.plans.offers import OFFER_TYPES
-from offerlens.sources.sinks import path_exists
+from offerlens.session import checkpointed
+from offerlens.sources.sinks import path_exists, read_or_empty
 from offerlens.streaming.common import (OrderedBatch, _overwrite_partitions, event_stream,
                                         kept_by_watermark, score_stream, typed_events)
 
@@ -101,7 +102,8 @@ def start_late_events(spark: SparkSession, source: str, out: str, checkpoint: st
 
 
 def read_late_events(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/deltas").drop("batch_id")
+    empty = "row_id long, person string, time int, seen int, lateness int, batch_id int"
+    return read_or_empty(spark, f"{out}/deltas", empty).drop("batch_id")
 
 
 def _funnel_delta(seen: DataFrame) -> DataFrame:
@@ -158,7 +160,7 @@ def _upsert(changed: DataFrame, path: str, key: str, buckets: int) -> None:
         touched = [r[0] for r in changed.select("bucket").distinct().collect()]
         old = spark.read.parquet(path).where(F.col("bucket").isin(touched))
         keep = old.join(changed.select(key), key, "left_anti")
-        merged = keep.unionByName(changed).checkpoint(eager=True)
+        merged = checkpointed(keep.unionByName(changed))
     else:
         merged = changed
     _overwrite_partitions(merged, path, ["bucket"])
