@@ -41,17 +41,35 @@ def date_to_epoch(c, fmt: str = "yyyyMMdd") -> Column:
     return F.when(text.isNotNull() & day.isNull(), F.raise_error(F.concat(F.lit("not a date: "), text)).cast("int")).otherwise(day)
 
 
+# Text before a bare word, with quoted text taken as a whole. {0} is the word's first letter, {1} the rest of it.
+BARE_WORD = r"""(?s)\G([^'"{0}]*+(?:(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|{0}(?!{1}\b))[^'"{0}]*+)*+){0}{1}\b"""
+
+
+def _literal_as_json(text: Column) -> Column:
+    """A dict literal with its bare None, True and False as JSON writes them; quoted text stays as it is."""
+    named = text
+    for word, json_word in (("None", "null"), ("True", "true"), ("False", "false")):
+        named = F.regexp_replace(named, BARE_WORD.format(word[0], word[1:]), f"$1{json_word}")
+    return F.when(text.rlike("None|True|False"), named).otherwise(text)
+
+
 def parse_payload(c, strict: bool = True) -> Column:
     """Parse a dict-literal payload (single or double quotes) into a struct.
 
-    With ``strict`` a payload that is not a dict literal fails the job;
-    otherwise the struct's ``_malformed`` field holds such a payload's text
-    (and is null for a good one) so callers can quarantine it.
+    With ``strict`` a payload that is not a dict literal fails the job, and so
+    does one with text after it; otherwise such a payload gives a null struct
+    or one whose ``_malformed`` field is set, so callers can quarantine it.
+    A null payload gives null.
     """
+    text = _col(c)
+    braced = text.rlike(r"(?s)^\s*\{.*\}\s*$")
+    options = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
     if strict:
-        return F.from_json(_col(c), PAYLOAD_SCHEMA, {"mode": "FAILFAST", "allowSingleQuotes": "true"})
-    return F.from_json(_col(c), PAYLOAD_SCHEMA + ", `_malformed` STRING",
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed", "allowSingleQuotes": "true"})
+        refused = F.raise_error(F.concat(F.lit("not a dict literal: "), text)).cast("string")
+        return F.from_json(F.when(braced | text.isNull(), _literal_as_json(text)).otherwise(refused), PAYLOAD_SCHEMA,
+                           {"mode": "FAILFAST", **options})
+    return F.from_json(F.when(braced, _literal_as_json(text)), PAYLOAD_SCHEMA + ", `_malformed` STRING",
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed", **options})
 
 
 def list_literal_elements(c) -> Column:

@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,15 +20,15 @@ from offerlens.operators.joins import bounded_broadcast
 from offerlens.session import checkpointed
 
 ROWS_PER_RANGE = 500_000
-SMALL_LIMIT = 100_000
 
 
 def _ranged(df: DataFrame, order_cols: list[str], n_rows: int | None = None) -> DataFrame:
+    """``df`` sorted over range partitions, with each row's partition number as ``_range``."""
     if n_rows is None:
         n_rows = df.count()
     parts = max(1, math.ceil(n_rows / ROWS_PER_RANGE))
     ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
-    return checkpointed(ranged)
+    return checkpointed(ranged.withColumn("_range", F.spark_partition_id()))
 
 
 def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank", n_rows: int | None = None) -> DataFrame:
@@ -40,7 +39,7 @@ def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank", n_
     """
     ranged = _ranged(df, order_cols, n_rows)
     spark = df.sparkSession
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+    tagged = ranged.withColumnRenamed("_range", "_pid").withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     counts = sorted((r[0], r[1]) for r in tagged.groupBy("_pid").count().collect())
     offsets, acc = [], 0
@@ -55,18 +54,12 @@ def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank", n_
 def cut_off(df: DataFrame, order_cols: list[str], n: int | None) -> DataFrame:
     """Keep the first ``n`` rows in key order; a negative ``n`` drops the last |n|.
 
-    Small cuts plan as a top-k (or an anti join against the |n| largest keys);
-    large ones use the distributed global rank.
+    Rows are cut by their global rank, whatever the size of ``n``.
     """
     if n is None:
         return df
     if n == 0:
         return df.limit(0)
-    if 0 < n <= SMALL_LIMIT:
-        return df.orderBy(*order_cols).limit(n)
-    if -SMALL_LIMIT <= n < 0:
-        tail = df.select(*order_cols).orderBy(*[F.desc(c) for c in order_cols]).limit(-n)
-        return df.join(F.broadcast(tail), order_cols, "left_anti")
     m = df.count()
     keep = n if n > 0 else m + n
     return global_rank(df, order_cols, "_rank", m).where(F.col("_rank") <= keep).drop("_rank")
@@ -108,23 +101,25 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
     range partitions (an upper bound such as the raw table's row count will do).
     """
     ranged = _ranged(df, [order_col], n_rows)
-    part_max = {r[0]: r[1] for r in ranged.groupBy(F.spark_partition_id().alias("p"))
-                .agg(F.max(value_col)).collect()}
+    part_max = {r[0]: r[1] for r in ranged.groupBy("_range").agg(F.max(value_col)).collect()}
     carry, acc = {}, None
     for pid in sorted(part_max):
         carry[pid] = acc
         if part_max[pid] is not None:
             acc = part_max[pid] if acc is None else max(acc, part_max[pid])
-    schema = T.StructType(ranged.schema.fields + [T.StructField(out_col, T.LongType())])
+    schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.LongType())])
     # One carry-in per range partition: shipped once per executor, not inside every task.
     carry_bc = df.sparkSession.sparkContext.broadcast(carry)
 
     def running(batches):
         import numpy as np
         import pandas as pd
-        pid = TaskContext.get().partitionId()
-        prev = carry_bc.value.get(pid)
+        prev, current = None, None
         for pdf in batches:
+            if len(pdf) and current is None:
+                current = pdf["_range"].iloc[0]
+                prev = carry_bc.value.get(current)
+            pdf = pdf.drop(columns="_range")
             vals = pdf[value_col].astype("float64").to_numpy()
             filled = np.where(np.isnan(vals), -np.inf, vals)
             run = np.maximum.accumulate(filled) if len(filled) else filled

@@ -1,133 +1,66 @@
-"""Exact quantiles without holding every distinct value in one task.
+"""Exact quantiles from sorted value counts, without a task or a driver that holds every value.
 
-1. A quantile sketch (``percentile_approx``) gives, per column and
-   probability, a bracket [lo, hi] around the wanted ranks; its rank error is
-   at most n / accuracy, and the bracket is widened by a margin beyond that.
-   Other aggregates the caller needs ride along in the same pass.
-2. One job returns, per bracket, the number of values below lo, together
-   with the (value, count) pairs inside the brackets; repeated values
-   collapse into one pair, so their number is bounded by the bracket width,
-   not by the data.
-
-The quantile is then read off by rank and interpolated linearly between the
-two order statistics around position (n - 1) p, as exact percentiles are.
-
-When the first pass shows that every column has few distinct values (an
-estimate at most ``SMALL_DISTINCT``), Spark's exact ``percentile`` is used
-instead: its single final task then holds a bounded map of value counts,
-and one job replaces the bracket steps.
+Values are counted, the counts are sorted over range partitions and written to
+the checkpoint folder, and the total of each partition tells which of them hold
+the wanted ranks. Only the values at those ranks reach the driver. A quantile
+is interpolated linearly between the two order statistics around position
+(n - 1) p.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 100_000
-MAX_BRACKET_VALUES = 2_000_000
-SMALL_DISTINCT = 500_000
-
-
-def _interpolate(lo_val: float, hi_val: float, frac: float) -> float:
-    if frac == 0 or lo_val == hi_val:
-        return lo_val
-    return lo_val + (hi_val - lo_val) * frac
+from offerlens.session import checkpointed
 
 
-def exact_quantiles(df: DataFrame, columns: dict[str, Column], probs, accuracy: int = ACCURACY,
-                    max_values: int = MAX_BRACKET_VALUES, extra: list[Column] | None = None):
+def exact_quantiles(df: DataFrame, columns: dict[str, Column], probs, extra: list[Column] | None = None):
     """Exact linearly interpolated quantiles of each named column expression, nulls and NaN skipped.
 
     Returns ``{(name, p): value}`` (None for a column with no values); with
-    ``extra`` aggregates, returns ``(quantiles, extra_row)`` where the extra
-    values were computed in the same pass as the sketch.
+    ``extra`` aggregates over ``df``, returns ``(quantiles, extra_row)``.
     """
-    names = list(columns)
-    probs = [float(p) for p in probs]
-    vals = {n: F.when(~F.isnan(columns[n].cast("double")), columns[n].cast("double")) for n in names}
-    margin = 4.0 / accuracy
-    edges = sorted({min(1.0, max(0.0, p + s * margin)) for p in probs for s in (-1, 0, 1)})
-    aggs = []
-    for k, n in enumerate(names):
-        aggs += [F.count(vals[n]).alias(f"n{k}"), F.approx_count_distinct(vals[n], 0.05).alias(f"d{k}")]
-    first = df.agg(*aggs, *(extra or [])).first()
-    if all((first[f"d{k}"] or 0) <= SMALL_DISTINCT for k in range(len(names))):
-        exact = df.agg(*[F.percentile(vals[n], F.array(*[F.lit(p) for p in probs])).alias(f"e{k}")
-                         for k, n in enumerate(names)]).first()
-        out = {(n, p): (exact[f"e{k}"][j] if exact[f"e{k}"] is not None and first[f"n{k}"] else None)
-               for k, n in enumerate(names) for j, p in enumerate(probs)}
-        return (out, first) if extra is not None else out
-    sk = df.agg(*[F.percentile_approx(vals[n], edges, accuracy).alias(f"q{k}") for k, n in enumerate(names)]).first()
-    sketch = {n: (first[f"n{k}"], dict(zip(edges, sk[f"q{k}"] or []))) for k, n in enumerate(names)}
-
-    brackets = {}
-    for n in names:
-        count, q = sketch[n]
-        if not count:
-            continue
-        for p in probs:
-            lo_p, hi_p = max(0.0, p - margin), min(1.0, p + margin)
-            lo = q[min(edges, key=lambda e: abs(e - lo_p))]
-            hi = q[min(edges, key=lambda e: abs(e - hi_p))]
-            brackets[(n, p)] = (lo if lo_p > 0 else -math.inf, hi if hi_p < 1 else math.inf)
-
-    long = (df.select(*[vals[n].alias(n) for n in names]).unpivot([], names, "_c", "_v")
-            .where(F.col("_v").isNotNull()))
-
-    def fetch():
-        keys = list(brackets)
-        below = long.agg(*[F.sum(((F.col("_c") == n) & (F.col("_v") < brackets[(n, p)][0])).cast("long"))
-                           .alias(f"b{k}") for k, (n, p) in enumerate(keys)])
-        below = below.select(F.inline(F.array(*[F.struct(F.lit(k).alias("k"), F.lit(None).cast("double").alias("_v"),
-                                                         F.coalesce(F.col(f"b{k}"), F.lit(0)).alias("cnt"))
-                                                for k in range(len(keys))])))
-        cond = F.lit(False)
-        for (n, _), (lo, hi) in brackets.items():
-            cond = cond | ((F.col("_c") == n) & (F.col("_v") >= lo) & (F.col("_v") <= hi))
-        index = {n: i for i, n in enumerate(names)}
-        inside = long.where(cond).groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("cnt")).select(
-            (-1 - F.element_at(F.create_map(*[x for n in names for x in (F.lit(n), F.lit(index[n]))]),
-                               F.col("_c"))).alias("k"), "_v", "cnt")
-        rows = below.unionByName(inside).limit(len(keys) + max_values + 1).collect()
-        if len(rows) > len(keys) + max_values:
-            raise ValueError("quantile brackets hold too many distinct values; raise the sketch accuracy")
-        below_counts = {keys[r["k"]]: r["cnt"] for r in rows if r["k"] >= 0}
-        pairs: dict[str, list] = {}
-        for r in rows:
-            if r["k"] < 0:
-                pairs.setdefault(names[-1 - r["k"]], []).append((r["_v"], r["cnt"]))
-        return below_counts, pairs
+    names, probs = list(columns), [float(p) for p in probs]
+    values = df.select(*[columns[n].cast("double").alias(f"v{k}") for k, n in enumerate(names)])
+    long = values.select(F.inline(F.array(*[F.struct(F.lit(k).alias("c"), F.col(f"v{k}").alias("v")) for k in range(len(names))])))
+    counts = long.where(F.col("v").isNotNull() & ~F.isnan("v")).groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+    ranged = checkpointed(counts.repartitionByRange("c", "v").withColumn("r", F.spark_partition_id()))
+    totals = sorted((t.c, t.r, t.n) for t in ranged.groupBy("c", "r").agg(F.sum("n").alias("n")).collect())
+
+    wanted: dict[tuple[int, int], tuple[int, int]] = {}  # (column, rank) -> (partition, rank within it)
+    places = {}
+    for k in range(len(names)):
+        own = [(r, n) for c, r, n in totals if c == k]
+        size = sum(n for _, n in own)
+        for p in probs if size else ():
+            position = (size - 1) * p
+            places[k, p] = position
+            for rank in {math.floor(position), math.ceil(position)}:
+                before = 0
+                for r, n in own:
+                    if rank < before + n:
+                        wanted[k, rank] = (r, rank - before)
+                        break
+                    before += n
+    found = {}
+    if wanted:
+        upto = F.sum("n").over(Window.partitionBy("c", "r").orderBy("v"))
+        hits = [F.when((F.col("c") == k) & (F.col("r") == r) & (F.col("upto") > at) & (F.col("upto") - F.col("n") <= at), F.lit(rank))
+                for (k, rank), (r, at) in wanted.items()]
+        rows = (ranged.where(F.col("r").isin(sorted({r for r, _ in wanted.values()}))).withColumn("upto", upto)
+                .select("c", "v", F.array_compact(F.array(*hits)).alias("ranks")).where(F.size("ranks") > 0))
+        found = {(row.c, rank): row.v for row in rows.collect() for rank in row.ranks}
 
     out = {}
-    if brackets:
-        below_counts, pairs = fetch()
-        missed = [key for key in brackets
-                  if below_counts[key] > math.floor((sketch[key[0]][0] - 1) * key[1])
-                  or below_counts[key] + sum(c for v, c in pairs.get(key[0], [])
-                                             if brackets[key][0] <= v <= brackets[key][1])
-                  <= math.ceil((sketch[key[0]][0] - 1) * key[1])]
-        if missed:
-            for key in missed:
-                brackets[key] = (-math.inf, math.inf)
-            below_counts, pairs = fetch()
-    for n in names:
+    for k, name in enumerate(names):
         for p in probs:
-            key = (n, p)
-            if key not in brackets:
-                out[key] = None
+            if (k, p) not in places:
+                out[name, p] = None
                 continue
-            lo, hi = brackets[key]
-            pos = (sketch[n][0] - 1) * p
-            want = (math.floor(pos), math.ceil(pos))
-            found, rank = {}, below_counts[key]
-            for v, c in sorted(x for x in pairs.get(n, []) if lo <= x[0] <= hi):
-                for w in want:
-                    if w not in found and rank <= w < rank + c:
-                        found[w] = v
-                rank += c
-            out[key] = _interpolate(found[want[0]], found[want[1]], pos - want[0])
-    if extra is not None:
-        return out, first
-    return out
+            low = math.floor(places[k, p])
+            a, b = found[k, low], found[k, math.ceil(places[k, p])]
+            out[name, p] = a if a == b else a + (b - a) * (places[k, p] - low)
+    return (out, df.agg(*extra).first()) if extra is not None else out

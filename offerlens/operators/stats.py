@@ -11,8 +11,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.operators.joins import MAX_BROADCAST_ROWS
+from offerlens.operators.joins import bounded_broadcast
 from offerlens.operators.quantiles import exact_quantiles
+from offerlens.session import checkpointed
 
 
 def collect_one(df: DataFrame, *aggs: Column) -> dict:
@@ -23,9 +24,7 @@ def collect_one(df: DataFrame, *aggs: Column) -> dict:
 def summary_stats(df: DataFrame, cols: list[str], with_nulls: bool = False) -> DataFrame:
     """One row per column: n, (nulls), mean, min, max, sample std, adjusted skew, exact median.
 
-    The moments are aggregated in the same pass as the quantile sketch of
-    ``exact_quantiles``, so the whole summary takes two jobs; only a few
-    numbers per column reach the driver. Nulls are skipped.
+    Only a few numbers per column reach the driver. Nulls are skipped.
     """
     extra = []
     for i, c in enumerate(cols):
@@ -60,9 +59,8 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 30, group_cols: list[s
     and the maximum to the last bin. A constant column uses [v - 0.5, v + 0.5].
     ``extra_cells`` maps a column to the values it must show for every bin
     (for example a label with both classes). The per-group ranges are one
-    aggregate pass; they are collected only when their row count is within
-    the broadcast bound and then joined back to the rows as a broadcast, else
-    they stay a distributed table.
+    aggregate pass, written to the checkpoint folder and joined back to the
+    rows, so ``df`` is read twice.
     """
     group_cols = list(group_cols or [])
     extra_cells = dict(extra_cells or {})
@@ -76,10 +74,7 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 30, group_cols: list[s
         F.when(F.col("_mx") > F.col("_mn"), F.col("_mn")).otherwise(F.col("_mn") - 0.5).alias("_lo"),
         F.when(F.col("_mx") > F.col("_mn"), F.col("_mx")).otherwise(F.col("_mx") + 0.5).alias("_hi"),
     )
-    spark = df.sparkSession
-    rows = ranges.limit(MAX_BROADCAST_ROWS + 1).collect()
-    if len(rows) <= MAX_BROADCAST_ROWS:
-        ranges = F.broadcast(spark.createDataFrame(rows, ranges.schema))
+    ranges = bounded_broadcast(checkpointed(ranges))
     binned = long.join(ranges, keys)
     bin_expr = F.least(
         F.floor(F.lit(float(bins)) * (F.col("v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))).cast("int") + 1,

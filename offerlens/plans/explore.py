@@ -129,7 +129,8 @@ def event_summary_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_histograms(spark: SparkSession, folder: str) -> DataFrame:
-    return event_histograms_from(enriched_events_from(*_tables(spark, folder)))
+    """Histograms of the enriched events; the columns they need are checkpointed once and read by each pass."""
+    return event_histograms_from(checkpointed(enriched_events_from(*_tables(spark, folder)).select(*HISTOGRAM_COLUMNS)))
 
 
 def event_flag_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Profile cleaning: age coercion and imputation, income imputation and
 clamping, membership day numbers, gender flags and scaling.
 
-The age and income fits depend on each other in sequence; both chains run
-together as two aggregate jobs, plus one for the final scaling.
+Age and income are fitted apart from each other, each in two steps: the
+second reads the values that the first has filled.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,21 +59,28 @@ def _income1(fit: ProfileFit) -> F.Column:
     return F.coalesce(F.col("income"), F.lit(fit.income_median).cast("double"))
 
 
+NO_FIT = ProfileFit(None, None, None, None, None, None, None)
+
+
+def fit_age(profile: DataFrame, seed: int = DEFAULT_SEED) -> ProfileFit:
+    """Mean and deviation of the ages as given, then of the ages with gaps filled."""
+    first = profile.agg(F.avg(_age0()), F.stddev_samp(_age0())).first()
+    fit = replace(NO_FIT, age_mean=first[0], age_std=first[1])
+    second = profile.agg(F.avg(_age1(fit, seed)), F.stddev_samp(_age1(fit, seed))).first()
+    return replace(fit, age_mean2=second[0], age_std2=second[1])
+
+
+def fit_income(profile: DataFrame) -> ProfileFit:
+    """The exact median income, then the exact clamping quantiles with gaps filled by it."""
+    fit = replace(NO_FIT, income_median=exact_quantiles(profile, {"income": F.col("income")}, [0.5])["income", 0.5])
+    q = exact_quantiles(profile, {"income": _income1(fit)}, INCOME_QUANTILES)
+    return replace(fit, income_lo=q["income", INCOME_QUANTILES[0]], income_hi=q["income", INCOME_QUANTILES[1]])
+
+
 def fit_profile_cleaning(profile: DataFrame, seed: int = DEFAULT_SEED) -> ProfileFit:
-    """Fit the age and income statistics over all profile records (repeats included).
-
-    The median and the clamping quantiles are exact (see ``exact_quantiles``).
-    """
-    q1, first = exact_quantiles(profile, {"income": F.col("income")}, [0.5],
-                                extra=[F.avg(_age0()).alias("m"), F.stddev_samp(_age0()).alias("s")])
-    fit = ProfileFit(first["m"], first["s"], None, None, q1[("income", 0.5)], None, None)
-    q, second = exact_quantiles(profile, {"income": _income1(fit)}, INCOME_QUANTILES,
-                                extra=[F.avg(_age1(fit, seed)).alias("m"), F.stddev_samp(_age1(fit, seed)).alias("s")])
-    fit.age_mean2, fit.age_std2 = second["m"], second["s"]
-    fit.income_lo, fit.income_hi = q[("income", INCOME_QUANTILES[0])], q[("income", INCOME_QUANTILES[1])]
-    if fit.income_lo is None:
-        fit.income_lo = fit.income_hi = None
-    return fit
+    """Fit the age and income statistics over all profile records (repeats included)."""
+    age, income = fit_age(profile, seed), fit_income(profile)
+    return replace(age, income_median=income.income_median, income_lo=income.income_lo, income_hi=income.income_hi)
 
 
 def cleaned_profile_values(profile: DataFrame, fit: ProfileFit | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -103,7 +110,7 @@ def coerce_age_from(profile: DataFrame) -> DataFrame:
 
 def impute_age_from(profile: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fill missing ages and redraw ages above 100, repeatably by seed and row_id."""
-    fit = fit_profile_cleaning(profile, seed)
+    fit = fit_age(profile, seed)
     a0 = _age0()
     return profile.select("row_id", _age2(fit, seed).alias("age"),
                           (a0.isNull() | (_age1(fit, seed) > AGE_OUTLIER)).alias("age_replaced"))
@@ -111,7 +118,7 @@ def impute_age_from(profile: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def impute_income_from(profile: DataFrame) -> DataFrame:
     """Fill missing income with the exact median, then clamp to the 1st/99th percentiles."""
-    fit = fit_profile_cleaning(profile)
+    fit = fit_income(profile)
     income = _income1(fit)
     if fit.income_lo is not None:
         income = clip(income, fit.income_lo, fit.income_hi)

@@ -15,6 +15,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table at ``path`` was written to its end; a stopped write leaves no completion marker."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A written Parquet table; one without any rows yet is empty, with columns ``schema``."""
     try:
@@ -55,8 +60,9 @@ def write_predictions(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_evaluation(report: DataFrame, path: str, confusion: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Save the class report and, when given, the confusion matrix as tables."""
-    out = {"class_report": write_table(report.coalesce(1), f"{path}/class_report")}
+    """Save the class report and, when given, the confusion matrix as tables; the report comes last."""
+    out = {}
     if confusion is not None:
         out["confusion"] = write_table(confusion.coalesce(1), f"{path}/confusion")
+    out["class_report"] = write_table(report.coalesce(1), f"{path}/class_report")
     return out

@@ -28,13 +28,16 @@ def test_approx_income_quantiles_rank_bound(spark, folder):
         assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (p, v, lo, hi, target)
 
 
-def test_running_max_matches_window(spark):
-    from offerlens.operators.order import running_max_before
+@pytest.mark.parametrize("change", [lambda df: df, lambda df: df.coalesce(1), lambda df: df.limit(0).union(df)])
+def test_running_max_over_many_ranges(spark, monkeypatch, change):
     import random
+
+    from offerlens.operators import order
+    monkeypatch.setattr(order, "ROWS_PER_RANGE", 300)
     rnd = random.Random(5)
-    rows = [(i, rnd.choice([None, rnd.randint(0, 700)])) for i in range(3000)]
+    rows = [(i, rnd.choice([None, rnd.randint(0, 20 + i // 5)])) for i in range(3000)]
     df = spark.createDataFrame(rows, "row_id long, time int").repartition(5)
-    got = {r.row_id: r.seen for r in running_max_before(df, "row_id", "time").collect()}
+    got = {r.row_id: r.seen for r in change(order.running_max_before(df, "row_id", "time")).collect()}
     best = None
     for i, t in rows:
         assert got[i] == best, (i, got[i], best)

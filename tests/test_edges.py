@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from offerlens.functions.scalar import coerce_numeric, date_to_epoch
+from offerlens.functions.scalar import coerce_numeric, date_to_epoch, parse_payload
 from offerlens.operators.encode import multi_hot, one_hot
 from offerlens.plans import training
 from offerlens.session import output_dir
@@ -36,3 +36,18 @@ def test_a_cut_to_no_customers_gives_empty_splits(spark, small_folder):
     run = training.Run(output_dir(spark, "cut"))
     tables = read_tables(spark, small_folder, "profile", "portfolio", "transcript")
     assert training.prepare_training_splits_from(*tables, run, cut=0).count() == 0
+
+
+def test_payloads_are_read_as_literals(spark):
+    # made-up payloads, good and bad
+    good = [("{'amount': 1, 'flag': True}", 1.0), ("{'amount': None}", None), ('{"note": "say None, \'True\'", "amount": 2.5}', 2.5),
+            ("{'note': 'it\\'s None', 'a': None, 'b': False, 'amount': 3}", 3.0), ("{}", None)]
+    bad = ["", "{'amount': 1} junk", "not a dict", "{'amount': "]
+    df = spark.createDataFrame([(k, v) for k, v in enumerate([g for g, _ in good] + bad)], "k int, v string")
+    strict = df.where(F.col("k") < len(good)).select("k", parse_payload("v").alias("p")).orderBy("k")
+    assert [r.p.amount for r in strict.collect()] == [want for _, want in good]
+    lenient = df.select("k", parse_payload("v", strict=False).alias("p")).orderBy("k").collect()
+    assert [r.p is not None and r.p["_malformed"] is None for r in lenient] == [True] * len(good) + [False] * len(bad)
+    for text in bad:
+        with pytest.raises(Exception):
+            spark.createDataFrame([(text,)], "v string").select(parse_payload("v")).collect()

@@ -162,35 +162,34 @@ def test_exact_quantiles_with_heavy_ties_match_brute_force(spark):
     vals = [rnd.uniform(0, 100) for _ in range(4000)] + [37.5] * 2000 + [None] * 50
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     probs = [0.0, 0.01, 0.3, 0.5, 0.99, 1.0]
-    got = exact_quantiles(df, {"x": F.col("x")}, probs, accuracy=500)
+    got = exact_quantiles(df, {"x": F.col("x")}, probs)
     clean = np.array([v for v in vals if v is not None])
     for p in probs:
         assert got[("x", p)] == pytest.approx(float(np.quantile(clean, p)), rel=1e-12)
     assert exact_quantiles(df.where("x IS NULL"), {"x": F.col("x")}, [0.5])[("x", 0.5)] is None
 
 
-def test_exact_quantiles_bracket_path_matches_percentile_path(spark, monkeypatch):
+def test_exact_quantiles_over_many_ranges(spark):
     import random
 
-    from offerlens.operators import quantiles
+    import numpy as np
+
+    from offerlens.operators.quantiles import exact_quantiles
     rnd = random.Random(11)
     vals = [rnd.gauss(0, 1) for _ in range(3000)] + [0.25] * 1000
-    df = spark.createDataFrame([(v,) for v in vals], "x double")
-    probs = [0.01, 0.5, 0.9]
-    small = quantiles.exact_quantiles(df, {"x": F.col("x")}, probs)
-    monkeypatch.setattr(quantiles, "SMALL_DISTINCT", 0)
-    large = quantiles.exact_quantiles(df, {"x": F.col("x")}, probs, accuracy=300)
-    for p in probs:
-        assert small[("x", p)] == pytest.approx(large[("x", p)], rel=1e-12)
-
-
-def test_cut_off_large_path_equals_top_k(spark, monkeypatch):
-    df = spark.range(0, 3000).select((F.col("id") * 7 % 3001).cast("string").alias("person"),
-                                     F.col("id").alias("profile_row_id")).repartition(5)
-    keys = ["person", "profile_row_id"]
-    small_pos = sorted(tuple(r) for r in order.cut_off(df, keys, 1200).collect())
-    small_neg = sorted(tuple(r) for r in order.cut_off(df, keys, -700).collect())
-    monkeypatch.setattr(order, "SMALL_LIMIT", 0)
-    assert sorted(tuple(r) for r in order.cut_off(df, keys, 1200).collect()) == small_pos
-    assert sorted(tuple(r) for r in order.cut_off(df, keys, -700).collect()) == small_neg
-    assert len(small_pos) == 1200 and len(small_neg) == 2300
+    df = spark.createDataFrame([(v, -v if v > 0 else None) for v in vals], "x double, y double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    got, extra = exact_quantiles(df, {"x": F.col("x"), "y": F.col("y")}, [0.01, 0.5, 0.9], extra=[F.max("x").alias("hi")])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for p in (0.01, 0.5, 0.9):
+        assert got["x", p] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
+        assert got["y", p] == pytest.approx(float(np.quantile([-v for v in vals if v > 0], p)), rel=1e-12)
+    assert extra["hi"] == max(vals)
+
+
+def test_cut_off_over_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(order, "ROWS_PER_RANGE", 300)
+    rows = sorted((str(k * 7 % 3001), k) for k in range(3000))
+    df = spark.createDataFrame(rows, "person string, profile_row_id long").repartition(5)
+    for n in (1200, -700, 5000, -5000):
+        assert sorted(tuple(r) for r in order.cut_off(df, ["person", "profile_row_id"], n).collect()) == rows[:n]

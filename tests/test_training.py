@@ -107,3 +107,31 @@ def test_rate_is_recorded_and_never_rises_with_gradient_descent(spark, tmp_path)
     rates = [h["lr"] for h in history]
     assert all(r is not None for r in rates) and rates[0] == 0.05
     assert all(b <= a for a, b in zip(rates, rates[1:]))
+
+
+def test_each_round_takes_steps_of_the_recorded_rate(spark, tmp_path, monkeypatch):
+    df = _separable(spark, 100)
+    used = []
+    fit = TR.fit_vectors
+    monkeypatch.setattr(TR, "fit_vectors", lambda *args: used.append(fit(*args)) or used[-1])
+    cfg = TrainConfig(hidden=(4,), rounds=5, iters_per_round=1, solver="gd", lr=0.05, patience=1, threshold=0.9)
+    _, history = TR.train_with_validation(df, df, ["x1", "x2"], cfg, TR.Run(str(tmp_path / "gd")))
+    rates = [h["lr"] for h in history]
+    assert [m.stages[-1].getStepSize() for m in used] == rates and rates[-1] < 0.05
+
+
+def test_a_run_stopped_after_its_last_round_gives_that_model(spark, tmp_path):
+    df = _separable(spark, 100)
+    cfg = TrainConfig(hidden=(4,), rounds=2, iters_per_round=3)
+    run = TR.Run(str(tmp_path / "r"))
+    model, history = TR.train_with_validation(df, df, ["x1", "x2"], cfg, run)
+    again, same = TR.train_with_validation(df, df, ["x1", "x2"], cfg, run, resume=True)
+    assert list(again.stages[-1].weights.toArray()) == list(model.stages[-1].weights.toArray()) and same == history
+
+
+def test_a_half_written_folder_is_written_again(spark, small_folder, tmp_path):
+    import os
+    os.makedirs(tmp_path / "run" / "splits" / "split=train")
+    cfg = TrainConfig(hidden=(4,), rounds=1, iters_per_round=2)
+    report = TR.train_and_evaluate(spark, small_folder, cfg=cfg, run_dir=str(tmp_path / "run"))
+    assert report.count() == 5
