@@ -10,6 +10,7 @@ is interpolated linearly between the two order statistics around position
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,50 +18,57 @@ from pyspark.sql import functions as F
 from offerlens.session import checkpointed
 
 
-def exact_quantiles(df: DataFrame, columns: dict[str, Column], probs, extra: list[Column] | None = None):
-    """Exact linearly interpolated quantiles of each named column expression, nulls and NaN skipped.
+def values_at_ranks(rows: DataFrame, ranks: Callable[[int], Iterable[int]]) -> tuple[dict, dict]:
+    """The values at given ranks of each group of ``rows`` (columns ``c``, the group, and ``v``, a double).
 
-    Returns ``{(name, p): value}`` (None for a column with no values); with
-    ``extra`` aggregates over ``df``, returns ``(quantiles, extra_row)``.
+    ``ranks`` takes a group's number of values and gives the wanted ranks,
+    from 0. Null and NaN values are skipped; a group without others is left
+    out. Returns the sizes by group and the values by (group, rank). There may
+    be any number of values, but the groups should be few, as for columns or
+    model versions.
     """
-    names, probs = list(columns), [float(p) for p in probs]
-    values = df.select(*[columns[n].cast("double").alias(f"v{k}") for k, n in enumerate(names)])
-    long = values.select(F.inline(F.array(*[F.struct(F.lit(k).alias("c"), F.col(f"v{k}").alias("v")) for k in range(len(names))])))
-    counts = long.where(F.col("v").isNotNull() & ~F.isnan("v")).groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+    counts = rows.where(F.col("v").isNotNull() & ~F.isnan("v")).groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
     ranged = checkpointed(counts.repartitionByRange("c", "v").withColumn("r", F.spark_partition_id()))
     totals = sorted((t.c, t.r, t.n) for t in ranged.groupBy("c", "r").agg(F.sum("n").alias("n")).collect())
+    sizes: dict = {}
+    for c, _, n in totals:
+        sizes[c] = sizes.get(c, 0) + n
+    hits, parts = [], set()
+    upto = F.col("upto")
+    for c, size in sizes.items():
+        for rank in set(ranks(size)):
+            before = 0
+            for r, n in ((r, n) for own, r, n in totals if own == c):
+                if rank < before + n:
+                    at = rank - before
+                    hits.append(F.when((F.col("c") == c) & (F.col("r") == r) & (upto > at) & (upto - F.col("n") <= at), F.lit(rank)))
+                    parts.add(r)
+                    break
+                before += n
+    if not hits:
+        return sizes, {}
+    found = (ranged.where(F.col("r").isin(sorted(parts))).withColumn("upto", F.sum("n").over(Window.partitionBy("c", "r").orderBy("v")))
+             .select("c", "v", F.array_compact(F.array(*hits)).alias("ranks")).where(F.size("ranks") > 0))
+    return sizes, {(row.c, rank): row.v for row in found.collect() for rank in row.ranks}
+
 
-    wanted: dict[tuple[int, int], tuple[int, int]] = {}  # (column, rank) -> (partition, rank within it)
-    places = {}
-    for k in range(len(names)):
-        own = [(r, n) for c, r, n in totals if c == k]
-        size = sum(n for _, n in own)
-        for p in probs if size else ():
-            position = (size - 1) * p
-            places[k, p] = position
-            for rank in {math.floor(position), math.ceil(position)}:
-                before = 0
-                for r, n in own:
-                    if rank < before + n:
-                        wanted[k, rank] = (r, rank - before)
-                        break
-                    before += n
-    found = {}
-    if wanted:
-        upto = F.sum("n").over(Window.partitionBy("c", "r").orderBy("v"))
-        hits = [F.when((F.col("c") == k) & (F.col("r") == r) & (F.col("upto") > at) & (F.col("upto") - F.col("n") <= at), F.lit(rank))
-                for (k, rank), (r, at) in wanted.items()]
-        rows = (ranged.where(F.col("r").isin(sorted({r for r, _ in wanted.values()}))).withColumn("upto", upto)
-                .select("c", "v", F.array_compact(F.array(*hits)).alias("ranks")).where(F.size("ranks") > 0))
-        found = {(row.c, rank): row.v for row in rows.collect() for rank in row.ranks}
+def exact_quantiles(df: DataFrame, columns: dict[str, Column], probs, extra: list[Column] | None = None):
+    """Exact linearly interpolated quantiles of each named column expression, nulls and NaN skipped.
 
+    Returns ``{(name, p): value}`` (None for a column with no values); with
+    ``extra`` aggregates over ``df``, returns ``(quantiles, extra_row)``.
+    """
+    probs = [float(p) for p in probs]
+    values = df.select(*[c.cast("double").alias(f"v{k}") for k, c in enumerate(columns.values())])
+    rows = values.select(F.inline(F.array(*[F.struct(F.lit(n).alias("c"), F.col(f"v{k}").alias("v")) for k, n in enumerate(columns)])))
+    sizes, found = values_at_ranks(rows, lambda n: [edge((n - 1) * p) for p in probs for edge in (math.floor, math.ceil)])
     out = {}
-    for k, name in enumerate(names):
+    for name in columns:
         for p in probs:
-            if (k, p) not in places:
+            if name not in sizes:
                 out[name, p] = None
                 continue
-            low = math.floor(places[k, p])
-            a, b = found[k, low], found[k, math.ceil(places[k, p])]
-            out[name, p] = a if a == b else a + (b - a) * (places[k, p] - low)
+            position = (sizes[name] - 1) * p
+            a, b = found[name, math.floor(position)], found[name, math.ceil(position)]
+            out[name, p] = a if a == b else a + (b - a) * (position - math.floor(position))
     return (out, df.agg(*extra).first()) if extra is not None else out

@@ -11,6 +11,15 @@ from offerlens.functions.scalar import parse_payload
 EVENT_COLUMNS = ("row_id", "person", "event", "time", "offer_key", "offer_key_alt", "amount", "reward")
 
 
+def typed_events(transcript: DataFrame, strict: bool = True) -> DataFrame:
+    """The log's rows as they come, repeats included, with the payload parsed."""
+    p = parse_payload("value", strict=strict)
+    return transcript.select("row_id", "person", "event", "time", p.alias("p")).select(
+        "row_id", "person", "event", "time",
+        F.col("p.`offer id`").alias("offer_key"), F.col("p.offer_id").alias("offer_key_alt"),
+        F.col("p.amount").alias("amount"), F.col("p.reward").alias("reward"))
+
+
 def parsed_events(transcript: DataFrame, *columns: str, strict: bool = True) -> DataFrame:
     """One row per distinct row_id with the payload parsed.
 
@@ -25,12 +34,7 @@ def parsed_events(transcript: DataFrame, *columns: str, strict: bool = True) ->
     a keyed first-value deduplication would sort every partition.
     """
     wanted = ["row_id"] + [c for c in (columns or EVENT_COLUMNS) if c != "row_id"]
-    p = parse_payload("value", strict=strict)
-    typed = transcript.select("row_id", "person", "event", "time", p.alias("p")).select(
-        "row_id", "person", "event", "time",
-        F.col("p.`offer id`").alias("offer_key"), F.col("p.offer_id").alias("offer_key_alt"),
-        F.col("p.amount").alias("amount"), F.col("p.reward").alias("reward"))
-    return typed.select(*wanted).distinct()
+    return typed_events(transcript, strict).select(*wanted).distinct()
 
 
 def any_offer_key() -> Column:

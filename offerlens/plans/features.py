@@ -67,12 +67,14 @@ def label_customers_from(transcript: DataFrame) -> DataFrame:
     return agg.withColumn(LABEL, (F.col("offers_completed") > 0).cast("double"))
 
 
-def unscaled_customer_rows(profile: DataFrame, portfolio: DataFrame, transcript: DataFrame, seed: int = 67) -> DataFrame:
+def unscaled_customer_rows(profile: DataFrame, portfolio: DataFrame, transcript: DataFrame, seed: int = 67,
+                           dated_only: bool = True) -> DataFrame:
     """One row per (person, profile record) before the final scaling.
 
     Events keep only the 'offer id' payload key; unmatched offers take the
     catalogue minimum of each attribute and no type. Events without a person
-    or time are dropped, and so are profile records without a membership date.
+    or time are dropped, and so are profile records without a membership date
+    unless ``dated_only`` is off (their date is then null).
     """
     ev = parsed_events(transcript, "person", "event", "time", "offer_key").where(
         F.col("person").isNotNull() & F.col("time").isNotNull())
@@ -94,7 +96,9 @@ def unscaled_customer_rows(profile: DataFrame, portfolio: DataFrame, transcript:
         *[F.sum(F.coalesce((F.col("offer_type") == t).cast("long"), F.lit(0))).alias(f"{t}_count")
           for t in OFFER_TYPES])
     per_person = per_person.withColumn("view_rate", _rate(F.col("offers_viewed"), F.col("_n")))
-    prof = cleaned_profile_values(profile, seed=seed).where(F.col("member_day").isNotNull())
+    prof = cleaned_profile_values(profile, seed=seed)
+    if dated_only:
+        prof = prof.where(F.col("member_day").isNotNull())
     prof = prof.select("id", F.col("row_id").alias("profile_row_id"), "age", "income",
                        F.col("member_day").cast("double").alias("became_member_on"), *GENDER_FLAGS)
     rows = per_person.join(prof, per_person.person == prof.id).drop("id")

@@ -41,11 +41,20 @@ OFFER_SCORES_SCHEMA = T.StructType([
     T.StructField("scored_at", T.TimestampType()),
 ])
 
+SCORE_HISTORY_SCHEMA = T.StructType([
+    T.StructField("log_id", T.LongType()),
+    T.StructField("person", T.StringType()),
+    T.StructField("model_version", T.StringType()),
+    T.StructField("logit", T.DoubleType()),
+    T.StructField("logged_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "profile": PROFILE_SCHEMA,
     "portfolio": PORTFOLIO_SCHEMA,
     "transcript": TRANSCRIPT_SCHEMA,
     "offer_scores": OFFER_SCORES_SCHEMA,
+    "score_history": SCORE_HISTORY_SCHEMA,
 }
 
 # Text that pandas' CSV reader treats as missing by default.
@@ -67,19 +76,26 @@ def read_indexed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
     """Read a CSV with a header, quoted fields and a leading row-index column.
 
     The first field of ``schema`` names the index column (``row_id``); the header
-    cell above it may be empty. Columns are bound by position, and the usual
-    missing-value tokens become null in string columns.
+    cell above it may be empty. Columns are bound by position. A field that is
+    empty or exactly a missing-value token is null, quoted or not. An integer
+    may be written with a zero fraction (``20170715.0``), as it is when its
+    column has gaps; other text in a number column fails the job. Quoted text
+    may hold line breaks, so one file is read by one task: give a large table
+    as a folder of files.
     """
     raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-           .option("multiLine", False).option("mode", "FAILFAST")
+           .option("multiLine", True).option("mode", "FAILFAST")
            .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
            .csv(path))
     cols = []
     for field in schema.fields:
-        c = F.col(field.name)
-        c = F.when(F.trim(c).isin(MISSING_TOKENS), F.lit(None)).otherwise(c)
+        c = F.when(~F.col(field.name).isin(MISSING_TOKENS), F.col(field.name))
+        if isinstance(field.dataType, T.IntegralType):
+            c = F.regexp_replace(c, r"[.]0+$", "")
         if not isinstance(field.dataType, T.StringType):
-            c = c.cast(field.dataType)
+            read = c.try_cast(field.dataType)
+            refused = F.raise_error(F.concat(F.lit(f"not a value of {field.name}: "), c)).cast(field.dataType)
+            c = F.when(c.isNotNull() & read.isNull(), refused).otherwise(read)
         cols.append(c.alias(field.name))
     return raw.select(*cols)
 
