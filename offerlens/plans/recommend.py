@@ -19,6 +19,7 @@ from offerlens.sources.sinks import write_table
 from offerlens.sources.tables import read_tables
 
 OFFERS_EACH = 3
+PENALTY = 0.1  # on squared coefficients of scaled inputs
 HISTORY = ["spend_rate", "completion_rate", "view_rate"]
 TRAITS = ["age", "income", "member_day", *GENDER_FLAGS]
 
@@ -48,7 +49,7 @@ def _history(hour: Column) -> list[Column]:
     return [rate.cast("double").alias(name) for rate, name in zip(rates, HISTORY)]
 
 
-def recommend_offers_from(profile: DataFrame, portfolio: DataFrame, transcript: DataFrame, out: str, each: int = OFFERS_EACH) -> DataFrame:
+def recommend_offers_from(profile: DataFrame, portfolio: DataFrame, transcript: DataFrame, out: str, each: int = OFFERS_EACH, penalty: float = PENALTY) -> DataFrame:
     """The ``each`` likeliest offers of every customer with a profile; informational ones have nothing to complete.
 
     A logistic regression learns from past receipts whether the customer
@@ -81,7 +82,7 @@ def recommend_offers_from(profile: DataFrame, portfolio: DataFrame, transcript:
                  VectorAssembler(inputCols=[*TRAITS, "known", *HISTORY], outputCol="customer"),
                  Interaction(inputCols=["offer", "customer"], outputCol="both"),
                  VectorAssembler(inputCols=["offer", "customer", "both"], outputCol="features"),
-                 LogisticRegression(labelCol="success", regParam=0.003, family="binomial")]
+                 LogisticRegression(labelCol="success", regParam=penalty, family="binomial")]
         model = Pipeline(stages=steps).fit(with_offer(train))
         persist_model(model, f"{out}/model")
         chance = vector_to_array("probability")[1]

@@ -16,13 +16,10 @@ from offerlens.functions.scalar import parse_payload
 from offerlens.operators.joins import bounded_broadcast
 from offerlens.plans.events import cents
 from offerlens.plans.offers import OFFER_TYPES
-from offerlens.session import checkpointed
-from offerlens.sources.sinks import path_exists, read_or_empty
+from offerlens.sources.sinks import read_or_empty
 from offerlens.streaming.common import (OrderedBatch, _overwrite_partitions, event_stream,
                                         kept_by_watermark, score_stream, typed_events)
 
-ROLLUP_BUCKETS = 64
-
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -57,6 +54,11 @@ def read_ingested_events(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/events").drop("batch_id")
 
 
+def read_quarantined_events(spark: SparkSession, out: str) -> DataFrame:
+    """The rows whose payload is not a dict literal, as they came."""
+    return read_or_empty(spark, f"{out}/quarantine", "row_id long, value string, batch_id int").drop("batch_id")
+
+
 # Row-ordered counts --------------------------------------------------------------------------------
 
 def _ordered_counts(spark: SparkSession, source: str, out: str, checkpoint: str, shape, max_files_per_trigger: int,
@@ -148,27 +150,25 @@ def read_active_customers_approx(spark: SparkSession, out: str) -> DataFrame:
 
 # Stateful rollups ----------------------------------------------------------------------------------
 
-def _upsert(changed: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Replace the rows of changed keys in a table bucketed by key hash.
+def _put(changed: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's changed rows beside those of earlier batches.
 
-    Only the buckets that hold changed keys are rewritten; writing the same
-    batch twice gives the same table.
+    Nothing earlier is touched, so a crash loses nothing, and a batch that
+    runs again replaces only its own rows.
     """
-    spark = changed.sparkSession
-    changed = changed.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    if path_exists(spark, path):
-        touched = [r[0] for r in changed.select("bucket").distinct().collect()]
-        old = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-        keep = old.join(changed.select(key), key, "left_anti")
-        merged = checkpointed(keep.unionByName(changed))
-    else:
-        merged = changed
-    _overwrite_partitions(merged, path, ["bucket"])
+    _overwrite_partitions(changed.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
+
+
+def _latest(spark: SparkSession, path: str, *keys: str) -> DataFrame:
+    """The row that the latest batch wrote for each key."""
+    rows = spark.read.parquet(path)
+    last = F.max_by(F.struct(*[c for c in rows.columns if c not in (*keys, "batch_id")]), "batch_id")
+    return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 
 
 def start_customer_rollup(spark: SparkSession, source: str, portfolio: DataFrame, out: str, checkpoint: str,
                           max_files_per_trigger: int = 1, available_now: bool = True):
-    """Running per-customer sums in Spark's checkpointed state; changed customers are upserted to ``out``.
+    """Running per-customer sums in Spark's checkpointed state; changed customers are written to ``out``.
 
     Repeated row_ids are dropped by the streaming deduplication state, so a
     copy is ignored even after a restart; aggregation combines map-side
@@ -182,7 +182,7 @@ def start_customer_rollup(spark: SparkSession, source: str, portfolio: DataFrame
     ev = ev.select("person", "event", "time", p.alias("p")).select(
         "person", "event", "time", F.coalesce(F.col("p.`offer id`"), F.col("p.offer_id")).alias("offer_id"),
         F.col("p.amount").alias("amount"))
-    j = ev.join(F.broadcast(offers), "offer_id", "left")
+    j = ev.join(bounded_broadcast(offers), "offer_id", "left")
 
     def is_(name: str):
         return (F.col("event") == name).cast("long")
@@ -199,7 +199,7 @@ def start_customer_rollup(spark: SparkSession, source: str, portfolio: DataFrame
         F.sum(F.when(F.col("event") == "transaction", cents(F.col("amount")))).alias("spend"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _upsert(batch, f"{out}/rollup", "person", ROLLUP_BUCKETS)
+        _put(batch, f"{out}/rollup", batch_id)
 
     writer = (sums.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
@@ -208,7 +208,7 @@ def start_customer_rollup(spark: SparkSession, source: str, portfolio: DataFrame
 
 
 def read_customer_rollup(spark: SparkSession, out: str) -> DataFrame:
-    r = spark.read.parquet(f"{out}/rollup")
+    r = _latest(spark, f"{out}/rollup", "person")
 
     def mean(s: str, n: str):
         return F.when(F.col(n) > 0, F.col(s) / F.col(n))
@@ -228,7 +228,7 @@ def start_score_monitor(spark: SparkSession, source: str, out: str, checkpoint:
 
     Deduplication by score_id and the per-day sums live in Spark's
     checkpointed state; no record is dropped for lateness. Changed
-    (version, day) rows are upserted to ``out``.
+    (version, day) rows are written to ``out``.
     """
     s = score_stream(spark, source, max_files_per_trigger).dropDuplicates(["score_id"])
     logit = F.col("logit")
@@ -239,10 +239,9 @@ def start_score_monitor(spark: SparkSession, source: str, out: str, checkpoint:
         F.count(F.lit(1)).alias("records"), F.sum((~usable).cast("long")).alias("null_logits"),
         F.sum(F.when(usable, logit)).alias("logit_sum"), F.sum(usable.cast("long")).alias("logit_n"),
         F.sum((usable & (logit > 0)).cast("long")).alias("positive"))
-    sums = sums.withColumn("key", F.concat_ws("|", "model_version", F.col("day").cast("string")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _upsert(batch, f"{out}/monitor", "key", 8)
+        _put(batch, f"{out}/monitor", batch_id)
 
     writer = (sums.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -250,7 +249,7 @@ def start_score_monitor(spark: SparkSession, source: str, out: str, checkpoint:
 
 
 def read_score_monitor(spark: SparkSession, out: str) -> DataFrame:
-    m = spark.read.parquet(f"{out}/monitor")
+    m = _latest(spark, f"{out}/monitor", "model_version", "day")
     return m.select("model_version", "day", "records", "null_logits",
                     F.when(F.col("logit_n") > 0, F.col("logit_sum") / F.col("logit_n")).alias("mean_logit"),
                     F.when(F.col("logit_n") > 0, F.col("positive") / F.col("logit_n")).alias("positive_share"))

@@ -70,4 +70,15 @@ def test_ingest_restart_neither_loses_nor_repeats_rows(spark, tmp_path):
     assert sorted(events) == [1, 2, 3]
     assert events[2].event == "transaction" and events[2].amount == 2.5
     assert events[1].known_offer and not events[3].known_offer and events[3].offer_id == "zz"
-    assert [r.row_id for r in spark.read.parquet(f"{out}/quarantine").collect()] == [4]
+    assert [r.row_id for r in jobs.read_quarantined_events(spark, out).collect()] == [4]
+
+
+def test_a_batch_that_runs_again_after_a_crash_loses_nothing(spark, tmp_path):
+    from offerlens.streaming.jobs import _latest, _put
+    path = str(tmp_path / "rollup")
+    batches = [[("a", 1), ("b", 1)], [("b", 2), ("c", 1)]]
+    for batch_id in (0, 1, 1):
+        _put(spark.createDataFrame(batches[batch_id], "person string, n int"), path, batch_id)
+    half_written = tmp_path / "rollup" / ".spark-staging-x" / "batch_id=2"  # what a crash leaves
+    half_written.mkdir(parents=True)
+    assert {r.person: r.n for r in _latest(spark, path, "person").collect()} == {"a": 1, "b": 2, "c": 1}
