@@ -56,8 +56,11 @@ def skew_safe_join(big: DataFrame, small: DataFrame, big_key: str, small_key: st
     the result equals the plain join. ``big`` is read once, in one join.
     Null keys never match. ``detect_on`` is a cheaper frame with the same key
     distribution (such as the raw table before parsing and deduplication) to
-    sample for hot keys.
+    sample for hot keys. Only joins that give no row for unmatched rows of
+    ``small`` are possible, since those may be repeated.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"not possible with repeated rows: {how} join")
     hot = hot_keys(detect_on if detect_on is not None else big, big_key, share=share)
     if not hot:
         return big.join(small, big[big_key] == small[small_key], how)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.scalar import coerce_numeric, date_to_epoch, parse_payload
 from offerlens.operators.encode import multi_hot, one_hot
+from offerlens.operators.joins import skew_safe_join
 from offerlens.plans import training
 from offerlens.session import output_dir
 from offerlens.sources.tables import read_tables
@@ -51,3 +52,10 @@ def test_payloads_are_read_as_literals(spark):
     for text in bad:
         with pytest.raises(Exception):
             spark.createDataFrame([(text,)], "v string").select(parse_payload("v")).collect()
+
+
+def test_a_salted_join_refuses_to_invent_rows(spark):
+    rows = spark.range(3)
+    for how in ("full", "right"):
+        with pytest.raises(ValueError):
+            skew_safe_join(rows, rows.withColumnRenamed("id", "k"), "id", "k", how)
