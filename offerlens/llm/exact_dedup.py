@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm.text import documents
+from offerlens.llm.text import documents, without_copies
 
 
 class CountingQuotientFilter:
@@ -105,12 +105,15 @@ def exact_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_exact_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``df`` without the rows that ``exact_copies`` does not keep; all columns stay.
+    """``df`` with one row of each group of identical texts, that of the largest id; all columns stay.
 
-    Rows without an id stay, since no decision can name them.
+    Exactly one row stays, also if rows of a group share an id or have none.
     """
-    dropped = exact_copies(df, id_col, text_col).where("not kept").select(F.col("id").alias(id_col))
-    return df.join(dropped, id_col, "left_anti").select(*df.columns)
+    def decide(rows: DataFrame) -> DataFrame:
+        keyed = rows.select(F.struct(F.col(id_col).alias("id"), "_mark").alias("key"), F.col(text_col).alias("text"))
+        return exact_copies(keyed, "key", "text").where("not kept").select("id._mark")
+
+    return without_copies(df, decide)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerlens.llm.text import documents, saved, word_count
+from offerlens.llm.text import content_hash, documents, saved, word_count
 
 SEED = 7
 BLOCKS_PER_SHARD = 16
@@ -76,21 +76,39 @@ def mix_plan(df: DataFrame, weights: DataFrame, size: Column, id_col: str = "doc
     size 0 or without a weight aren't taken. Rows that repeat id and size are
     rows of their own. The same table always gives the same plan.
     """
-    spark = df.sparkSession
+    rows = saved(_measured(df, F.col(id_col), source_col, size))
+    return _dealt(rows, rows, weights, cap, shards).select("id", "source", "size", "source_size", "target", "shards")
+
+
+def _measured(df: DataFrame, key: Column, source_col: str, size: Column, *others: Column) -> DataFrame:
+    return df.select(key.alias("id"), F.col(source_col).alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"), *others)
+
+
+def _small(df: DataFrame, limit: int) -> DataFrame:
+    return F.broadcast(df) if df.count() <= limit else df
+
+
+def _dealt(known: DataFrame, rows: DataFrame, weights: DataFrame, cap: float, shards: int | None) -> DataFrame:
+    """``rows`` (id, source, size and others) with their ``shards``, by quotas from ``known``, the same rows without others.
+
+    The rows themselves are ranked, so each gets a decision of its own whatever its id.
+    """
+    spark = rows.sparkSession
     levels = max(1, ((shards or int(spark.conf.get("spark.sql.shuffle.partitions"))) - 1).bit_length())
-    rows = df.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"))
-    rows = saved(rows)
-    sums = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sums = known.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighted = sums.alias("s").join(weights.alias("w"), F.col("s.source").eqNullSafe(F.col("w.source"))).select("s.*", "w.weight")
     blocks = F.ceil(F.lit(BLOCKS_PER_SHARD * 2**levels) * F.col("source_size") / F.sum("source_size").over(Window.partitionBy()))
     sources = saved(targets(weighted, cap).withColumn("blocks", F.greatest(blocks, F.lit(1)).cast("int"))
                     .withColumn("whole", F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size"))), F.lit(0)).cast("int"))
                     .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")))
-    placed = (rows.alias("r").join(F.broadcast(sources).alias("s") if sources.count() <= 10_000 else sources.alias("s"),
-                                   F.col("r.source").eqNullSafe(F.col("s.source")), "left")
-              .select("r.*", "s.source_size", "s.target", "s.whole", "s.rest",
-                      F.coalesce(F.pmod(_order("r.id"), F.col("s.blocks")), F.lit(0)).alias("block")))
-    sizes = placed.groupBy("source", "block", "whole", "rest").agg(F.sum("size").alias("block_size"))
+    sources = _small(sources, 10_000)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return (rows.alias("r").join(sources.alias("s"), F.col("r.source").eqNullSafe(F.col("s.source")), "left")
+                .select("r.*", "s.source_size", "s.target", "s.whole", "s.rest",
+                        F.coalesce(F.pmod(_order("r.id"), F.col("s.blocks")), F.lit(0)).alias("block")))
+
+    sizes = placed(known).groupBy("source", "block", "whole", "rest").agg(F.sum("size").alias("block_size"))
     before = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("start", F.coalesce(F.sum("block_size").over(before), F.lit(0)))
     slots = (sizes.where("whole is not null")
@@ -104,11 +122,10 @@ def mix_plan(df: DataFrame, weights: DataFrame, size: Column, id_col: str = "doc
     middle = F.col("start") + F.col("run") - F.col("size") / 2
     copies = F.col("whole") + F.when(middle < F.col("rest"), 1).otherwise(0)
     none = F.array().cast("array<int>")
-    return (placed.withColumn("run", F.sum("size").over(inside)).alias("p")
-            .join(plan.alias("b"), F.col("p.source").eqNullSafe(F.col("b.source")) & (F.col("p.block") == F.col("b.block")))
+    return (placed(rows).withColumn("run", F.sum("size").over(inside)).alias("p")
+            .join(_small(plan, 100_000).alias("b"), F.col("p.source").eqNullSafe(F.col("b.source")) & (F.col("p.block") == F.col("b.block")))
             .select("p.*", "b.start", "b.shards")
-            .select("id", "source", "size", "source_size", "target",
-                    F.coalesce(F.slice("shards", F.lit(1), copies), none).alias("shards")))
+            .withColumn("shards", F.coalesce(F.slice("shards", F.lit(1), copies), none)))
 
 
 def repeating_weights(df: DataFrame, source_col: str = "source", weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
@@ -119,19 +136,19 @@ def repeating_weights(df: DataFrame, source_col: str = "source", weights: tuple[
             .withColumn("weight", F.get(cycle, (F.row_number().over(ranked) - 1) % len(weights))))
 
 
-def mixed(df: DataFrame, weights: DataFrame, size: Column, id_col: str = "doc_id", source_col: str = "source", cap: float = 3.0,
-          shards: int | None = None) -> DataFrame:
-    """The mix itself: each row of ``df`` as often as ``mix_plan`` takes it, shard by shard in random order.
+def mixed(df: DataFrame, weights: DataFrame, size: Column, source_col: str = "source", cap: float = 3.0, shards: int | None = None) -> DataFrame:
+    """The mix itself: each row of ``df`` as often as its source's target asks for, shard by shard in random order.
 
-    All columns stay. Rows without an id aren't taken, since no plan can name
-    them; ids are taken to be unique.
+    All columns stay. Rows are drawn by their whole content, so those that
+    share an id or have none are taken like any others. Quotas are those of
+    ``mix_plan``.
     """
-    plan = mix_plan(df, weights, size, id_col, source_col, cap, shards).where(F.size("shards") > 0)
-    copies = plan.select(F.col("id").alias(id_col), F.posexplode("shards").alias("_copy", "_shard"))
-    out = df.join(copies, id_col)
+    rows = _measured(df, content_hash(df), source_col, size, F.struct(*df.columns).alias("row"))
+    dealt = _dealt(saved(rows.drop("row")), rows, weights, cap, shards)
+    out = dealt.select("row", "id", "run", F.posexplode("shards").alias("_copy", "_shard"))
     count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (out.repartition(max(count, 1), "_shard").sortWithinPartitions("_shard", _order(F.lit("out"), id_col, "_copy"))
-            .select(*df.columns))
+    return (out.repartition(max(count, 1), "_shard").sortWithinPartitions("_shard", _order(F.lit("out"), "id", "run", "_copy"))
+            .select("row.*"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm.components import connected_components
-from offerlens.llm.text import documents, saved, slices
+from offerlens.llm.text import documents, saved, slices, without_copies
 
 BITS = 64
 # Fingerprints read to estimate how bits correlate and how many candidates a threshold brings.
@@ -184,10 +184,15 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
 def drop_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, distance: int = 2) -> DataFrame:
     """``df`` with one row of each component, that of the smallest id; all columns stay.
 
-    Rows without an id stay, since no decision can name them.
+    Exactly one row stays, also if rows of a component share an id or have
+    none. One without an id stays only if the whole component has none.
     """
-    dropped = near_copies(df, id_col, text_col, shingle, distance).where("id != component_id").select(F.col("id").alias(id_col))
-    return df.join(dropped, id_col, "left_anti").select(*df.columns)
+    def decide(rows: DataFrame) -> DataFrame:
+        key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "_mark")
+        keyed = rows.select(key.alias("key"), F.col(text_col).alias("text"))
+        return near_copies(keyed, "key", "text", shingle, distance).where("id != component_id").select("id._mark")
+
+    return without_copies(df, decide)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.session import checkpoint_dir
@@ -33,6 +33,22 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def content_hash(df: DataFrame, seed: int = 0) -> Column:
+    """A 64-bit hash of all values of a row; maps and variants, which Spark can't hash, are left out."""
+    return F.xxhash64(F.lit(seed), *[name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind])
+
+
+def without_copies(df: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``df`` without the rows that ``decide`` drops, and without repeats of a whole row; all columns stay.
+
+    ``decide`` gets the rows with a column ``_mark``, 128 bits of each row's
+    content, and returns the marks to drop. So rows that share an id, or have
+    none, are told apart.
+    """
+    marked = df.withColumn("_mark", F.struct(content_hash(df).alias("a"), content_hash(df, 1).alias("b")))
+    return marked.join(decide(marked).select("_mark"), "_mark", "left_anti").dropDuplicates(["_mark"]).select(*df.columns)
+
+
 def slices(texts: pa.Array, limit: int = 4_000_000) -> Iterator[list[bytes]]:
     """The texts as UTF-8 bytes (null: empty), in lists of about ``limit`` bytes.
 

@@ -24,7 +24,7 @@ def test_exact_copies(docs):
     got = {(r.id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_copies(docs).collect()}
     assert got == {(1, 2, 2, False), (2, 2, 2, True), (3, 4, 2, False), (4, 4, 2, True), (5, 5, 2, True), (None, None, 1, True), (9, 9, 1, True)}
     kept = exact_dedup.drop_exact_copies(docs)
-    assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 4, 5, 5, 9]
+    assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 4, 5, 9]
     assert exact_dedup.exact_copies(docs.limit(0)).count() == 0
 
 
@@ -98,6 +98,23 @@ def test_mix_meets_its_targets(spark, docs):
     assert mixing.mixed(docs.limit(0), mixing.repeating_weights(docs.limit(0)), word_count(F.col("text"))).count() == 0
 
 
+def test_rows_are_told_apart_without_ids(spark):
+    texts = [f"text{k} " * (1 + k % 5) for k in range(200)]
+    rows = [(None if k % 2 else 7, t, "ab"[k % 3 // 2]) for k, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    for drop in (exact_dedup.drop_exact_copies, lambda x: simhash.drop_near_copies(x, distance=0)):
+        assert sorted(r.text for r in drop(df.union(df)).collect()) == sorted(texts)
+    doubled = df.union(df)
+    size = word_count(F.col("text"))
+    mix = mixing.mixed(doubled, mixing.repeating_weights(df), size)
+    targets = {r.source: r.target for r in mixing.mix_plan(doubled, mixing.repeating_weights(df), size).collect()}
+    taken, copies = Counter(), Counter()
+    for r in mix.collect():
+        taken[r.source] += len(r.text.split())
+        copies[r.text] += 1
+    assert all(abs(taken[s] - targets[s]) <= 2.5 for s in targets) and max(copies.values()) <= 6
+
+
 def test_chats_read_back(spark):
     tricky = "\\l<next></turn>\n\\e>"  # made up of the format's own marks
     rows = [(1, 1, "user", tricky), (1, 2, "user", None), (1, 3, "assistant", tricky), (2, None, None, "x"), (2, None, None, "x")]
