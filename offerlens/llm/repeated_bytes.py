@@ -63,8 +63,9 @@ def repeated_strings_of(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``n_spans`` (maximal removed runs) and ``kept``, the other bytes in order,
     as binary, since a cut may fall inside a character. Strings are judged on
     the texts as given, overlaps included. Null and empty texts have no bytes;
-    rows with equal ids are taken for the same text, so repeated rows don't
-    remove each other; a null id counts as the smallest; other columns are left
+    rows that repeat both id and text are taken for one, so they don't remove
+    each other; different texts may share an id or have none, and come in a
+    fixed order then; a null id counts as the smallest; other columns are left
     out; an empty table gives no rows. Ids are integers.
     """
 

@@ -79,10 +79,11 @@ def repeated_passages_of(df: DataFrame, id_col: str = "doc_id", text_col: str =
     words also start earlier, in a text of smaller id or before it in the same
     text. Returns ``id``, ``n_words``, ``n_removed`` (words in copies) and
     ``kept``, the other words joined by single spaces. Windows are judged on
-    the texts as given. Null and empty texts have no words; rows with equal
-    ids are taken for the same text, so repeated rows don't remove each other;
-    a null id counts as the smallest; other columns are left out; an empty
-    table gives no rows. Ids are integers.
+    the texts as given. Null and empty texts have no words; rows that
+    repeat both id and text are taken for one, so they don't remove each other;
+    different texts may share an id or have none, and come in a fixed order
+    then; a null id counts as the smallest; other columns are left out; an
+    empty table gives no rows. Ids are integers.
     """
 
     def resolve(contents: list[tuple[int, np.ndarray]]) -> list[np.ndarray]:

@@ -69,11 +69,12 @@ class Runs:
 
 def repeated_windows(df: DataFrame, read: Read, resolve: Resolve, window: int, piece: int, keep_first: bool,
                      crowd: int = CROWD) -> DataFrame:
-    """Every repeated window of ``df`` (id, text): id, start and windows, a run of so many of them.
+    """Every repeated window of ``df`` (id, key, text): id, key, start and windows, a run of so many of them.
 
     With ``keep_first``, a window counts as repeated if its values also start
-    earlier: in a smaller id, or before it in the same text. Otherwise all its
-    places count. Rows with equal ids are taken for the same text. The result
+    earlier: in a smaller id (if equal, a smaller key), or before it in the
+    same text. Otherwise all its places count. Id and key together name a
+    text; rows that repeat both are taken for one. The result
     covers all windows; nothing is sampled but the guess which anchors are
     crowded, which decides how rows are spread and not what is found.
     """
@@ -81,25 +82,25 @@ def repeated_windows(df: DataFrame, read: Read, resolve: Resolve, window: int, p
     def runs(crowded: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids, at = batch.column(0).to_numpy(zero_copy_only=False), 0
-                for part in slices(batch.column(1), 2_000_000):
+                ids, keys, at = *(batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1)), 0
+                for part in slices(batch.column(2), 2_000_000):
                     found = Runs(*read(part), window, piece, crowded)
-                    own = ids[at:at + len(part)][found.text]
+                    own = slice(at, at + len(part))
                     at += len(part)
-                    yield _settled(found, own, keep_first)
+                    yield _settled(found, ids[own], keys[own], keep_first)
         return find
 
-    schema = "anchor long, content long, id long, start int, windows int, again boolean, many boolean, done boolean"
+    schema = "anchor long, content long, id long, key long, start int, windows int, again boolean, many boolean, done boolean"
     rows = df.count()
     share = min(1.0, SAMPLED_ROWS / max(rows, 1))
-    sampled = df.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    sampled = df.where(F.pmod(F.xxhash64("id", "key", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
     crowded = np.zeros(0, np.uint64)
     if rows > crowd:
-        common = (sampled.mapInArrow(runs(crowded), schema).groupBy("anchor").agg(F.count_distinct("id").alias("n"))
+        common = (sampled.mapInArrow(runs(crowded), schema).groupBy("anchor").agg(F.count_distinct("id", "key").alias("n"))
                   .where(F.col("n") > max(3, crowd * share)).orderBy(F.desc("n"), "anchor").limit(1000).collect())
         crowded = np.array([r.anchor for r in common], np.int64).view(np.uint64)
 
-    place = F.struct("id", "start")
+    place = F.struct("id", "key", "start")
     anchor, content = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
     judged = (df.mapInArrow(runs(crowded), schema)
               .withColumn("mixed", F.min("content").over(anchor) != F.max("content").over(anchor))
@@ -107,22 +108,24 @@ def repeated_windows(df: DataFrame, read: Read, resolve: Resolve, window: int, p
               .withColumn("gone", F.col("done") | (place != F.col("first") if keep_first else
                                                    F.max("many").over(content) | (F.max(place).over(content) != F.col("first"))))
               .withColumn("open", ~F.col("done") & (place == F.col("first")) & (F.col("mixed") | F.col("again")))
-              .where("gone or open").select("anchor", "id", "start", "windows", "gone", "open"))
+              .where("gone or open").select("anchor", "id", "key", "start", "windows", "gone", "open"))
     judged = saved(judged)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, wanted, at = batch.column(0), batch.column(2), 0
-            for part in slices(batch.column(1), 2_000_000):
+            ids, keys, texts, wanted = batch.columns
+            at = 0
+            for part in slices(texts, 2_000_000):
                 values, edges = read(part)
-                out = [(r["anchor"], ids[at + k].as_py(), r["start"], values[edges[k] + r["start"]:edges[k] + r["start"] + r["windows"] + window - 1].tobytes())
+                out = [(r["anchor"], ids[at + k].as_py(), keys[at + k].as_py(), r["start"],
+                        values[edges[k] + r["start"]:edges[k] + r["start"] + r["windows"] + window - 1].tobytes())
                        for k in range(len(part)) for r in wanted[at + k].as_py()]
                 at += len(part)
-                yield _batch(out, {"anchor": pa.int64(), "id": pa.int64(), "start": pa.int32(), "data": pa.binary()})
+                yield _batch(out, {"anchor": pa.int64(), "id": pa.int64(), "key": pa.int64(), "start": pa.int32(), "data": pa.binary()})
 
-    wanted = (judged.where("open").select("id", "anchor", "start", "windows").distinct().groupBy("id")
+    wanted = (judged.where("open").select("id", "key", "anchor", "start", "windows").distinct().groupBy("id", "key")
               .agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted")))
-    contents = df.join(wanted, "id").select("id", "text", "wanted")
+    contents = df.join(wanted, ["id", "key"]).select("id", "key", "text", "wanted")
     dtype = read([b""])[0].dtype
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,15 +134,15 @@ def repeated_windows(df: DataFrame, read: Read, resolve: Resolve, window: int, p
             out = []
             for r, flags in zip(group, found):
                 steps = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]])))
-                out += [(r["id"], r["start"] + a, b - a) for a, b in zip(steps[::2].tolist(), steps[1::2].tolist())]
-            return _batch(out, {"id": pa.int64(), "start": pa.int32(), "windows": pa.int32()})
+                out += [(r["id"], r["key"], r["start"] + a, b - a) for a, b in zip(steps[::2].tolist(), steps[1::2].tolist())]
+            return _batch(out, {"id": pa.int64(), "key": pa.int64(), "start": pa.int32(), "windows": pa.int32()})
 
         group, size, before = [], 0, None
         for batch in batches:
             for r in batch.to_pylist():
-                if (r["anchor"], r["id"], r["start"]) == before:
+                if (r["anchor"], r["id"], r["key"], r["start"]) == before:
                     continue
-                before = (r["anchor"], r["id"], r["start"])
+                before = (r["anchor"], r["id"], r["key"], r["start"])
                 if size > 1_000_000 and r["anchor"] != group[-1]["anchor"]:
                     yield settle(group)
                     group, size = [], 0
@@ -147,10 +150,10 @@ def repeated_windows(df: DataFrame, read: Read, resolve: Resolve, window: int, p
                 size += len(r["data"])
         yield settle(group)
 
-    compared = (contents.mapInArrow(cut, "anchor long, id long, start int, data binary")
-                .repartition("anchor").sortWithinPartitions("anchor", "id", "start", "data")
-                .mapInArrow(compare, "id long, start int, windows int"))
-    return judged.where("gone").select("id", "start", "windows").union(compared)
+    compared = (contents.mapInArrow(cut, "anchor long, id long, key long, start int, data binary")
+                .repartition("anchor").sortWithinPartitions("anchor", "id", "key", "start", "data")
+                .mapInArrow(compare, "id long, key long, start int, windows int"))
+    return judged.where("gone").select("id", "key", "start", "windows").union(compared)
 
 
 def _batch(rows: list[tuple], schema: dict[str, pa.DataType]) -> pa.RecordBatch:
@@ -158,28 +161,35 @@ def _batch(rows: list[tuple], schema: dict[str, pa.DataType]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.values())], list(schema))
 
 
-def _settled(found: Runs, ids: np.ndarray, keep_first: bool) -> pa.RecordBatch:
+def _settled(found: Runs, ids: np.ndarray, keys: np.ndarray, keep_first: bool) -> pa.RecordBatch:
     """Runs as rows. Of equal runs only the first goes on to meet other tasks' runs; the rest is settled here.
 
     So a passage that a third of all texts share crosses the shuffle once per
     slice. Settled rows get keys of their own, which spread them evenly.
     """
-    rows = pd.DataFrame({"anchor": found.anchor.view(np.int64), "content": found.content.view(np.int64), "id": ids,
-                         "start": found.start.astype(np.int32), "windows": found.windows.astype(np.int32), "again": found.again})
-    rows = rows.sort_values(["id", "start"], kind="stable").drop_duplicates(["id", "start", "content"])
-    keys = ["anchor", "content"]
-    rows["many"] = rows.duplicated(keys, keep=False)
-    rows["done"] = rows.duplicated(keys)
-    own = mixed_bits(rows["id"].to_numpy().view(np.uint64) + rows["start"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    for key in keys:
-        rows[key] = np.where(rows["done"], own.view(np.int64), rows[key])
+    rows = pd.DataFrame({"anchor": found.anchor.view(np.int64), "content": found.content.view(np.int64), "id": ids[found.text],
+                         "key": keys[found.text], "start": found.start.astype(np.int32), "windows": found.windows.astype(np.int32),
+                         "again": found.again})
+    # Texts in order of id and key; equal ones share a number.
+    order = np.lexsort((keys, ids))
+    number = np.zeros(len(ids), np.int64)
+    number[order[1:]] = np.cumsum((np.diff(ids[order]) != 0) | (np.diff(keys[order]) != 0))
+    rows["text"] = number[found.text]
+    rows = rows.sort_values(["text", "start"], kind="stable").drop_duplicates(["text", "start", "content"]).drop(columns="text")
+    same = ["anchor", "content"]
+    rows["many"] = rows.duplicated(same, keep=False)
+    rows["done"] = rows.duplicated(same)
+    named = (rows["id"] + rows["key"]).to_numpy().view(np.uint64)
+    own = mixed_bits(named + rows["start"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    for name in same:
+        rows[name] = np.where(rows["done"], own.view(np.int64), rows[name])
     return pa.RecordBatch.from_pandas(rows, preserve_index=False)
 
 
 def with_spans(df: DataFrame, windows: DataFrame) -> DataFrame:
-    """``df`` (id, text) with ``spans``: the runs of repeated windows of each text, null if it has none."""
-    spans = windows.groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
-    return df.join(spans, "id", "left")
+    """``df`` (id, key, text) with ``spans``: the runs of repeated windows of each text, null if it has none."""
+    spans = windows.groupBy("id", "key").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    return df.join(spans, ["id", "key"], "left")
 
 
 def covered(length: int, spans: list[dict] | None, window: int) -> np.ndarray:
@@ -192,6 +202,9 @@ def covered(length: int, spans: list[dict] | None, window: int) -> np.ndarray:
 
 
 def with_id(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Id and text of ``df`` under plain names; a null id counts as the smallest one."""
+    """Id, key and text of ``df`` under plain names; a null id counts as the smallest one.
+
+    The key is a hash of the text, which tells texts of one id apart.
+    """
     text: Column = F.coalesce(F.col(text_col), F.lit(""))
-    return df.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"), text.alias("text"))
+    return df.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64(text).alias("key"), text.alias("text"))

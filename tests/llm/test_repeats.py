@@ -62,6 +62,22 @@ def test_bytes_against_brute_force(spark, monkeypatch, crowd, keep_first):
         assert r.n_bytes - r.n_removed == len(r.kept)
 
 
+def test_texts_that_share_an_id(spark):
+    """Made-up texts without an id or with one id: only what truly repeats goes, once for each further place."""
+    rng = random.Random(3)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    shared = words(12)
+    own = [words(1 + 4 * (k % 2)) if k < 8 else words(4 * k) for k in range(20)]
+    rows = [(None if k % 2 else 7, f"{text}{'ABCDEFGH'[k]} {shared} {'ABCDEFGH'[k]}{text}" if k < 8 else text) for k, text in enumerate(own)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = repeated_passages_of(df, window=7).collect()
+    assert sorted(r.n_removed for r in got) == [0] * 13 + [12] * 7
+    for keep_first in (False, True):
+        got = repeated_strings_of(df, length=40, keep_first=keep_first).collect()
+        removed = sorted(r.n_removed for r in got if r.n_removed)
+        assert removed == [len(shared) + 2] * (7 if keep_first else 8)
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages_of(df).count() == 0
