@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from offerlens.llm.text import documents, labelled_sample, same_spans, slices, span_hashes, word_spans
 
-WINDOW, STRIDE = 16, 12
+# Any phrase of up to WINDOW - STRIDE + 1 words lies whole in some window.
+WINDOW, STRIDE = 16, 8
 WORDS, GRAMS = 1 << 14, 1 << 15  # rows of the two embedding tables; words and characters are hashed to them
 WORD_SIZE, GRAM_SIZE, HIDDEN = 4, 8, 8
 GRAM = 4

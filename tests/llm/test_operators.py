@@ -141,6 +141,15 @@ def test_toxic_words_are_learned(docs):
     assert toxicity.scored(docs, model).where("score between 0 and 1").count() == len(ROWS)
 
 
+def test_a_phrase_is_read_whole_wherever_it_stands():
+    phrase = [f"p{k}" for k in range(9)]
+    for before in range(40):
+        words = toxicity.Words([" ".join(["x"] * before + phrase + ["x"] * 30).encode()])
+        want = toxicity.Words([" ".join(phrase).encode()]).word[1:]
+        read = words.word[words.windows]
+        assert any((row[k:k + 9] == want).all() for row in read for k in range(len(row) - 8)), before
+
+
 def test_network_gradients():
     texts, labels = made_up_texts("nastyword")
     model, words = toxicity.ToxicityModel(), toxicity.Words(texts[:6])
