@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from offerlens.llm.byte_bpe import BytePairEncoder, encode, encode_documents
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,3 +64,9 @@ def test_table_with_odd_rows(spark, library):
     widths = {r.id: sum(r.widths) for r in encode(df).collect() if r.id == 3}
     assert widths == {3: 250_000}
     assert encode_documents(df.limit(0)).count() == 0
+
+
+def test_pipeline_decodes_its_ids(spark):
+    rows = [(1, "naïve  text\n"), (2, None), (None, "x")]
+    got = corpus_pipeline.encode(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {r.doc_id: r.decoded_sha256 for r in got} == {k: hashlib.sha256((t or "").encode()).hexdigest() for k, t in rows}
