@@ -102,8 +102,11 @@ def spans_text(spans: Column) -> Column:
 def credential_digests(found: DataFrame) -> DataFrame:
     """Counts of each fixed pattern, a digest of their spans, and all spans as text."""
     live = F.transform("live", lambda x: F.struct(x["start"].alias("start"), F.lit(KINDS.index("live")).alias("kind"), x["end"].alias("end")))
-    counts = [F.size(F.filter("base", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:3])]
-    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"),
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda x: x["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select(F.col("id").alias("doc_id"), *map(count, KINDS[:3]), F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"),
                         spans_text(F.sort_array(F.concat("base", live))).alias("spans"))
 
 
