@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.llm.text import mixed_bits, saved, slices, span_hashes
+from offerlens.llm.text import mixed_bits, saved, slices, window_hashes
 
 # An anchor in more rows than this is cut into single windows, which spread over many tasks.
 CROWD = 50_000
@@ -50,9 +50,9 @@ class Runs:
             self.again = np.zeros(0, bool)
             return
         at = np.arange(len(values) - piece + 1)
-        anchors = _least(span_hashes(values, at, at + piece), window - piece + 1)
+        anchors = _least(window_hashes(values, at, at + piece), window - piece + 1)
         inside = text[:count] == text[window - 1:]
-        hashes = span_hashes(values, np.arange(count), np.arange(count) + window)
+        hashes = window_hashes(values, np.arange(count), np.arange(count) + window)
         alone = np.isin(anchors, crowded)
         anchors = np.where(alone, mixed_bits(hashes), anchors)
         new = np.append(True, (anchors[1:] != anchors[:-1]) | (text[1:count] != text[:count - 1]) | (inside[1:] != inside[:-1]) | alone[1:])
@@ -60,9 +60,11 @@ class Runs:
         last = np.append(first[1:], count)
         repeated = pd.Series(mixed_bits(hashes + np.cumsum(new).astype(np.uint64))).duplicated().to_numpy()
         again = np.add.reduceat(repeated, first, dtype=np.int64) > 0
+        nth = np.arange(count) - np.repeat(first, last - first)
+        content = np.add.reduceat(mixed_bits(hashes + nth.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)), first)
         keep = inside[first]
         first, last, self.again = first[keep], last[keep], again[keep]
-        self.anchor, self.content = anchors[first], span_hashes(values, first, last + window - 1)
+        self.anchor, self.content = anchors[first], content[keep]
         self.text, self.windows = text[first], last - first
         self.start = first - edges[self.text]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -101,11 +102,13 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = 0x9E3779B97F4A7C15) -> np.ndarray:
-    """A polynomial hash of 64 bits of each span; it doesn't depend on where the span lies.
+def window_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = 0x9E3779B97F4A7C15) -> np.ndarray:
+    """A polynomial hash of 64 bits of each span; spans may overlap, and cost the same at any length.
 
     Prefix sums give every span's hash at once. Powers of the inverse of the
-    odd ``base`` undo the shift by a span's start.
+    odd ``base`` undo the shift by a span's start. Polynomials modulo a power of
+    two have regular collisions among spans of over a thousand values: hash
+    these by their windows, or with ``span_hashes``.
     """
     inverse = np.full(len(values) + 1, pow(base, -1, 1 << 64), np.uint64)
     powers = np.full(len(values) + 1, base, np.uint64)
@@ -122,16 +125,57 @@ def mixed_bits(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def same_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A code for each span, equal for equal spans, and the first span of each code.
+class Spans:
+    """Spans of an array, read eight bytes at a time; long ones are read whole."""
 
-    Spans are told apart by two hashes of 64 bits.
-    """
-    hashes = span_hashes(values, starts, ends)
-    other = span_hashes(values, starts, ends, 0xC2B2AE3D27D4EB4F)
-    codes, distinct = pd.factorize(hashes)
+    LONG = 256
+
+    def __init__(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+        self.data = np.append(np.ascontiguousarray(values).view(np.uint8), np.zeros(8, np.uint8))
+        self.starts, self.sizes = starts * values.itemsize, (ends - starts) * values.itemsize
+        self.eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+
+    def whole(self, k: int) -> bytes:
+        return self.data[self.starts[k]:self.starts[k] + self.sizes[k]].tobytes()
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each span."""
+        out = mixed_bits(self.sizes.astype(np.uint64) + np.uint64(1))
+        rows, at = np.flatnonzero((self.sizes > 0) & (self.sizes <= self.LONG)), 0
+        while len(rows):
+            left = self.sizes[rows] - at
+            unused = (8 * np.maximum(8 - left, 0)).astype(np.uint64)
+            out[rows] = mixed_bits(out[rows] ^ (self.eights[self.starts[rows] + at] << unused))
+            rows, at = rows[left > 8], at + 8
+        for k in np.flatnonzero(self.sizes > self.LONG).tolist():
+            out[k] = int.from_bytes(blake2b(self.whole(k), digest_size=8).digest(), "little")
+        return out
+
+    def equal(self, others: np.ndarray) -> np.ndarray:
+        """Whether each span holds the same bytes as the one that ``others`` names for it."""
+        out = self.sizes == self.sizes[others]
+        rows, at = np.flatnonzero(out & (self.sizes > 0) & (self.sizes <= self.LONG) & (others != np.arange(len(others)))), 0
+        while len(rows):
+            left = self.sizes[rows] - at
+            unused = (8 * np.maximum(8 - left, 0)).astype(np.uint64)
+            out[rows] &= (self.eights[self.starts[rows] + at] ^ self.eights[self.starts[others[rows]] + at]) << unused == 0
+            rows, at = rows[left > 8], at + 8
+        for k in np.flatnonzero(out & (self.sizes > self.LONG) & (others != np.arange(len(others)))).tolist():
+            out[k] = self.whole(k) == self.whole(others[k])
+        return out
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span, such as a word or a line; it doesn't depend on where the span lies."""
+    return Spans(values, starts, ends).hashes()
+
+
+def same_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A code for each span and the first span of each code; spans of one code are equal."""
+    spans = Spans(values, starts, ends)
+    codes, distinct = pd.factorize(spans.hashes())
     firsts = np.empty(len(distinct), np.int64)
     firsts[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
-    apart = np.flatnonzero(other != other[firsts[codes]])
+    apart = np.flatnonzero(~spans.equal(firsts[codes]))
     codes[apart] = len(distinct) + np.arange(len(apart))
     return codes, np.append(firsts, apart)

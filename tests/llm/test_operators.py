@@ -150,6 +150,15 @@ def test_a_phrase_is_read_whole_wherever_it_stands():
         assert any((row[k:k + 9] == want).all() for row in read for k in range(len(row) - 8)), before
 
 
+def test_without_both_labels_nothing_is_rejected(spark, docs):
+    texts, labels = made_up_texts("nastyword")
+    for some in ([], texts[::2], texts[1::2]):
+        own = labels[1::2] if some and some == texts[1::2] else labels[:len(some)] * 0
+        assert (toxicity.train(some, own).scores([*texts[:50], b""]) < 0.01).all()
+        content = quality.judged(docs, quality.train(some, own)).select("quality.n_words", "quality.content").collect()
+        assert all(r.content == (r.n_words > 0) for r in content)
+
+
 def test_network_gradients():
     texts, labels = made_up_texts("nastyword")
     model, words = toxicity.ToxicityModel(), toxicity.Words(texts[:6])
