@@ -144,10 +144,17 @@ class LineField:
 
 
 def train(texts: list[bytes], quality: np.ndarray) -> LineField:
-    """Learn from labels of whole texts: lines of good texts count as content, those of bad ones as boilerplate."""
+    """Learn from labels of whole texts: lines of good texts count as content, those of bad ones as boilerplate.
+
+    Without texts of both labels nothing tells them apart: every line then
+    counts as content.
+    """
+    if not len(texts) or quality.min() == quality.max():
+        field = LineField(Lines([b""]).measures.shape[1])
+        field.weights[:, CONTENT] = 1
+        return field
     lines = Lines(texts)
-    field = LineField(lines.measures.shape[1])
-    return field.fit(lines, quality[lines.text]) if len(texts) else field
+    return LineField(lines.measures.shape[1]).fit(lines, quality[lines.text])
 
 
 def judged(df: DataFrame, field: LineField, text_col: str = "text") -> DataFrame:

@@ -196,9 +196,12 @@ def train(texts: list[bytes], labels: np.ndarray, rounds: int = 3, epochs: int =
     window with the most telling word, by how much oftener toxic texts hold
     its parts; later rounds take the window that the network itself scores
     highest, in clean texts too, beside windows drawn at random from these.
+    Without texts of both labels nothing tells them apart: every text then
+    scores close to 0, so that none is rejected.
     """
     model, rng = ToxicityModel(seed), np.random.default_rng(seed)
     if not len(texts) or labels.min() == labels.max():
+        model.p["out"][:], model.p["bias"][:] = 0, -20
         return model
     words = Words(texts)
     toxic, clean = labels[words.text] == 1, np.flatnonzero(labels[words.text] == 0)
