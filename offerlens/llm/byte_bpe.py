@@ -267,17 +267,19 @@ def _vocabulary(spark: SparkSession, path: str | None):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str | None = None) -> DataFrame:
+def encode(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str | None = None, decoded: bool = False) -> DataFrame:
     """Token ids of every whole text: ``id``, ``ids``, ``widths``.
 
     ``ids`` holds little-endian unsigned 32-bit integers; ``widths`` holds one
     byte per token, the number of text bytes it stands for, so that running
-    sums give the tokens' offsets in the UTF-8 text. ``vocabulary`` names a
+    sums give the tokens' offsets in the UTF-8 text. With ``decoded``, the same
+    pass also returns the bytes that the ids stand for. ``vocabulary`` names a
     file of base64 tokens and ranks (default: the 50k vocabulary in the folder
     TOKENIZER_DIR). Null and empty texts have no tokens; repeated rows are
     encoded each; other columns are left out; an empty table gives no rows.
     """
     data = _vocabulary(df.sparkSession, vocabulary)
+    names = ["id", "ids", "widths", "decoded"][:3 + decoded]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(data.value)
@@ -286,13 +288,14 @@ def encode(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabu
             for part in slices(batch.column(1), 1_000_000):
                 ids = encoder.encode([x.decode() for x in part])
                 widths = [encoder.widths[np.frombuffer(x, np.uint32)].tobytes() for x in ids]
+                columns = [ids, widths, encoder.decode(ids)] if decoded else [ids, widths]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(part)), pa.array(ids, pa.binary()), pa.array(widths, pa.binary())],
-                    ["id", "ids", "widths"])
+                    [batch.column(0).slice(at, len(part)), *(pa.array(x, pa.binary()) for x in columns)], names)
                 at += len(part)
 
     kind = df.schema[id_col].dataType.simpleString()
-    return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, ids binary, widths binary")
+    schema = ", ".join([f"id {kind}", *(f"{name} binary" for name in names[1:])])
+    return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -309,7 +312,7 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
 def encode_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str | None = None) -> DataFrame:
     """Token count and digests of ids and decoded text, one row per row of ``df``."""
-    done = decode(encode(df, id_col, text_col, vocabulary), vocabulary)
+    done = encode(df, id_col, text_col, vocabulary, decoded=True)
     return done.select(F.col("id").alias("doc_id"), (F.length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
