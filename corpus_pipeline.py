@@ -39,8 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document that the mix holds, and the digest of the text that they decode to."""
-    decoded = byte_bpe.decode(byte_bpe.encode(docs))
-    return decoded.select(F.col("id").alias("doc_id"), "ids", "widths", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_bpe.encode(docs, decoded=True).select(F.col("id").alias("doc_id"), "ids", "widths", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
