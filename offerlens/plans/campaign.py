@@ -41,7 +41,7 @@ def _last_before(hours: str, offer: str, hour: str) -> Column:
     return F.array_max(F.transform(F.filter(hours, lambda x: (x.offer_id == F.col(offer)) & (x.hour <= F.col(hour))), lambda x: x.hour))
 
 
-def _spent(first: Column, last: Column) -> Column:
+def spent(first: Column, last: Column) -> Column:
     """Cents spent in the hours from ``first`` to ``last``, both included."""
     inside = F.filter(F.coalesce("spend", F.array().cast("array<struct<hour:int,cents:bigint>>")), lambda x: x.hour.between(first, last))
     return F.aggregate(inside, F.lit(0).cast("long"), lambda total, x: total + F.coalesce(x.cents, F.lit(0)))
@@ -88,7 +88,7 @@ def audit_rewards_from(transcript: DataFrame, portfolio: DataFrame) -> DataFrame
 
     paid = F.array_min(F.transform(F.filter("hours", lambda x: (x.offer_id == F.col("offer_id")) & x.hour.between(hour, until)), lambda x: x.hour))
     judged = (spans.join(hourly_spend(transcript), "person", "left").join(completed, "person", "left")
-              .select("person", "offer_id", hour.alias("time"), (_spent(hour, until) / 100).alias("spend"),
+              .select("person", "offer_id", hour.alias("time"), (spent(hour, until) / 100).alias("spend"),
                       F.when(need <= 0, hour).otherwise(F.aggregate("spend", start, add)["at"]).alias("earned_at"), paid.alias("completed_at")))
     earned, done = F.col("earned_at"), F.col("completed_at")
     status = (F.when(earned <= done, "paid").when(done.isNotNull(), "unearned").when(earned.isNotNull(), "unpaid").otherwise("open"))
@@ -111,8 +111,8 @@ def spend_after_completion_from(transcript: DataFrame) -> DataFrame:
     whole = done.join(received, "person").withColumn("received", _last_before("hours", "offer_id", "hour")).where(
         (got - WEEK >= FIRST_HOUR) & (hour + WEEK <= LAST_HOUR))
     sums = whole.join(hourly_spend(transcript), "person", "left").groupBy("offer_id").agg(
-        F.sum("n").alias("completions"), F.sum(F.col("n") * _spent(got - WEEK, got - 1)).alias("before"),
-        F.sum(F.col("n") * _spent(hour + 1, hour + WEEK)).alias("after"))
+        F.sum("n").alias("completions"), F.sum(F.col("n") * spent(got - WEEK, got - 1)).alias("before"),
+        F.sum(F.col("n") * spent(hour + 1, hour + WEEK)).alias("after"))
     return sums.select("offer_id", "completions", (F.col("before") / 100).alias("spend_before"), (F.col("after") / 100).alias("spend_after"),
                        F.when(F.col("before") != 0, F.col("after") / F.col("before")).alias("ratio"))
 

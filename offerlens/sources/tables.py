@@ -33,6 +33,13 @@ TRANSCRIPT_SCHEMA = T.StructType([
     T.StructField("time", T.IntegerType()),
 ])
 
+DELIVERIES_SCHEMA = T.StructType([
+    T.StructField("message_id", T.LongType()),
+    T.StructField("receipt_id", T.LongType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("opened_at", T.IntegerType()),
+])
+
 OFFER_SCORES_SCHEMA = T.StructType([
     T.StructField("score_id", T.LongType()),
     T.StructField("person", T.StringType()),
@@ -53,6 +60,7 @@ SCHEMAS = {
     "profile": PROFILE_SCHEMA,
     "portfolio": PORTFOLIO_SCHEMA,
     "transcript": TRANSCRIPT_SCHEMA,
+    "deliveries": DELIVERIES_SCHEMA,
     "offer_scores": OFFER_SCORES_SCHEMA,
     "score_history": SCORE_HISTORY_SCHEMA,
 }

@@ -13,7 +13,7 @@ import pytest
 
 from offerlens.session import build_session
 
-TABLES = ("profile", "portfolio", "transcript", "offer_scores", "score_history")
+TABLES = ("profile", "portfolio", "transcript", "deliveries", "offer_scores", "score_history")
 
 
 def data_root() -> str:
