@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.scalar import parse_payload
 from offerlens.operators.order import running_max_before
-from offerlens.sources.sinks import path_exists
+from offerlens.sources.sinks import read_or_empty
 from offerlens.sources.tables import OFFER_SCORES_SCHEMA, TRANSCRIPT_SCHEMA
 
 ROW_BUCKET = 1_000_000
@@ -62,18 +62,14 @@ class OrderedBatch:
         bounds = rows.agg(F.min("row_id").alias("lo"), F.max("row_id").alias("hi")).first()
         if bounds["lo"] is None:
             return rows
-        if path_exists(spark, self.seen_ids):
-            earlier = (spark.read.parquet(self.seen_ids)
-                       .where(F.col("bucket").between(bounds["lo"] // ROW_BUCKET, bounds["hi"] // ROW_BUCKET))
-                       .where(F.col("batch_id") < batch_id).select("row_id"))
-            rows = rows.join(earlier, "row_id", "left_anti")
-        return rows
+        earlier = (read_or_empty(spark, self.seen_ids, "row_id long, bucket long, batch_id long")
+                   .where(F.col("bucket").between(bounds["lo"] // ROW_BUCKET, bounds["hi"] // ROW_BUCKET))
+                   .where(F.col("batch_id") < batch_id).select("row_id"))
+        return rows.join(earlier, "row_id", "left_anti")
 
     def carry(self, spark: SparkSession, batch_id: int):
         """Largest time over all earlier batches."""
-        if not path_exists(spark, self.progress):
-            return None
-        return (spark.read.parquet(self.progress).where(F.col("batch_id") < batch_id)
+        return (read_or_empty(spark, self.progress, "max_time int, batch_id long").where(F.col("batch_id") < batch_id)
                 .agg(F.max("max_time")).first()[0])
 
     def with_seen(self, rows: DataFrame, batch_id: int) -> DataFrame:

@@ -17,7 +17,7 @@ from offerlens.operators.joins import bounded_broadcast
 from offerlens.plans.events import cents
 from offerlens.plans.offers import OFFER_TYPES
 from offerlens.sources.sinks import read_or_empty
-from offerlens.streaming.common import (OrderedBatch, _overwrite_partitions, event_stream,
+from offerlens.streaming.common import (WATERMARK_HOURS, OrderedBatch, _overwrite_partitions, event_stream,
                                         kept_by_watermark, score_stream, typed_events)
 
 
@@ -51,7 +51,8 @@ def start_ingest_events(spark: SparkSession, source: str, portfolio: DataFrame,
 
 
 def read_ingested_events(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/events").drop("batch_id")
+    columns = "row_id long, person string, event string, time int, offer_id string, amount double, reward int, known_offer boolean, batch_id int"
+    return read_or_empty(spark, f"{out}/events", columns).drop("batch_id")
 
 
 def read_quarantined_events(spark: SparkSession, out: str) -> DataFrame:
@@ -89,7 +90,7 @@ def start_daily_event_counts(spark: SparkSession, source: str, out: str, checkpo
 
 
 def read_daily_event_counts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/deltas").groupBy("day", "event").agg(F.sum("n").cast("long").alias("n"))
+    return read_or_empty(spark, f"{out}/deltas", "day int, event string, n long, batch_id int").groupBy("day", "event").agg(F.sum("n").cast("long").alias("n"))
 
 
 def _late_delta(seen: DataFrame) -> DataFrame:
@@ -124,7 +125,8 @@ def start_offer_funnel(spark: SparkSession, source: str, out: str, checkpoint: s
 
 
 def read_offer_funnel(spark: SparkSession, out: str, portfolio: DataFrame) -> DataFrame:
-    sums = spark.read.parquet(f"{out}/deltas").groupBy("offer_id", "day").agg(
+    columns = "offer_id string, day int, received long, viewed long, completed long, batch_id int"
+    sums = read_or_empty(spark, f"{out}/deltas", columns).groupBy("offer_id", "day").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("received", "viewed", "completed")])
     types = portfolio.select(F.col("id").alias("offer_id"), "offer_type")
     return sums.join(bounded_broadcast(types), "offer_id", "left").select(
@@ -144,10 +146,67 @@ def start_active_customers_approx(spark: SparkSession, source: str, out: str, ch
 
 
 def read_active_customers_approx(spark: SparkSession, out: str) -> DataFrame:
-    merged = spark.read.parquet(f"{out}/deltas").groupBy("day").agg(F.hll_union_agg("sketch").alias("s"))
+    merged = read_or_empty(spark, f"{out}/deltas", "day int, sketch binary, batch_id int").groupBy("day").agg(F.hll_union_agg("sketch").alias("s"))
     return merged.select("day", F.hll_sketch_estimate("s").cast("long").alias("customers"))
 
 
+# Alerts ---------------------------------------------------------------------------------------------
+
+RECEIPTS = "row_id long, person string, offer_id string, time int, expires_at int"
+
+
+def start_expired_offers(spark: SparkSession, source: str, portfolio: DataFrame, out: str, checkpoint: str,
+                         max_files_per_trigger: int = 1, available_now: bool = True):
+    """Append an alert to ``out/alerts`` as soon as a received offer has run out without being completed.
+
+    Receipts and completions wait in tables partitioned by day. A batch moves
+    the watermark on, and reads only the receipts that ran out meanwhile and
+    the completions of their time. No later event can change them: it would
+    lie behind the watermark. So no alert is sent twice or taken back.
+    """
+    offers = (portfolio.where(F.col("offer_type") != "informational")
+              .select(F.col("id").alias("offer_id"), (24 * F.col("duration")).alias("hours")))
+    longest = offers.agg(F.max("hours")).first()[0] or 0
+    state = OrderedBatch(f"{out}/_state")
+
+    def due(batch_id: int, first: int | None, end: int) -> DataFrame:
+        """Unused receipts that ran out from hour ``first`` on and before ``end``."""
+        at = F.col("expires_at")
+        receipts = (read_or_empty(spark, f"{out}/_receipts", f"{RECEIPTS}, day int, batch_id int")
+                    .where((F.col("batch_id") <= batch_id) & (at < end) & (F.col("day") <= end // 24)))
+        used = (read_or_empty(spark, f"{out}/_completions", "person string, offer_id string, hour int, day int, batch_id int")
+                .where((F.col("batch_id") <= batch_id) & (F.col("day") <= end // 24)))
+        if first is not None:
+            receipts = receipts.where((at >= first) & (F.col("day") >= first // 24))
+            used = used.where(F.col("day") >= (first - longest) // 24)
+        receipts, used = receipts.select("row_id", "person", "offer_id", "time", "expires_at"), used.select("person", "offer_id", "hour").distinct()
+        return receipts.join(used, (receipts["person"] == used["person"]) & (receipts["offer_id"] == used["offer_id"])
+                             & used["hour"].between(receipts["time"], receipts["expires_at"]), "left_anti")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = state.new_rows(batch, batch_id).persist()
+        before, latest = state.carry(spark, batch_id), rows.agg(F.max("time")).first()[0]
+        kept = typed_events(kept_by_watermark(state.with_seen(rows.select("row_id", "person", "event", "time", "value"), batch_id)))
+        kept = kept.where(F.col("person").isNotNull()).join(bounded_broadcast(offers), "offer_id")
+        day, number = lambda hour: F.floor(hour / 24).cast("int").alias("day"), F.lit(batch_id).alias("batch_id")
+        ends = F.col("time") + F.col("hours")
+        _overwrite_partitions(kept.where("event = 'offer received'").select(
+            "row_id", "person", "offer_id", "time", ends.alias("expires_at"), day(ends), number), f"{out}/_receipts", ["day", "batch_id"])
+        _overwrite_partitions(kept.where("event = 'offer completed'").select(
+            "person", "offer_id", F.col("time").alias("hour"), day(F.col("time")), number).distinct(), f"{out}/_completions", ["day", "batch_id"])
+        if latest is not None and (before is None or latest > before):
+            first = None if before is None else before - WATERMARK_HOURS
+            _overwrite_partitions(due(batch_id, first, latest - WATERMARK_HOURS).withColumn("batch_id", F.lit(batch_id)), f"{out}/alerts", ["batch_id"])
+        state.commit(rows, batch_id)
+        rows.unpersist()
+
+    return _start(event_stream(spark, source, max_files_per_trigger), handle, checkpoint, available_now)
+
+
+def read_expired_offers(spark: SparkSession, out: str) -> DataFrame:
+    return read_or_empty(spark, f"{out}/alerts", f"{RECEIPTS}, batch_id int").drop("batch_id")
+
+
 # Stateful rollups ----------------------------------------------------------------------------------
 
 def _put(changed: DataFrame, path: str, batch_id: int) -> None:

@@ -82,3 +82,34 @@ def test_a_batch_that_runs_again_after_a_crash_loses_nothing(spark, tmp_path):
     half_written = tmp_path / "rollup" / ".spark-staging-x" / "batch_id=2"  # what a crash leaves
     half_written.mkdir(parents=True)
     assert {r.person: r.n for r in _latest(spark, path, "person").collect()} == {"a": 1, "b": 2, "c": 1}
+
+
+def test_state_that_was_never_finished_is_empty(spark, tmp_path):
+    """A first batch without rows, and folders that a stop in the first write leaves behind."""
+    state = OrderedBatch(str(tmp_path / "state"))
+    state.commit(state.new_rows(rows(spark, []), 0), 0)
+    for path in (state.seen_ids, state.progress):
+        (tmp_path / path / "_temporary" / "0").mkdir(parents=True, exist_ok=True)
+    new = state.new_rows(rows(spark, [(1, "a", 10), (2, "b", 4)]), 1)
+    assert {r.row_id: r.seen for r in state.with_seen(new, 1).collect()} == {1: None, 2: 10}
+    assert state.carry(spark, 1) is None
+
+
+def test_each_expired_offer_is_alerted_once(spark, tmp_path):
+    """Made-up log in three files: one offer runs out unused, one is completed in time, one too late, one is still open."""
+    from offerlens.streaming import jobs
+    from offerlens.streaming.common import run_until_done
+
+    source, out, checkpoint = (str(tmp_path / d) for d in ("source", "out", "checkpoint"))
+    portfolio = spark.createDataFrame([("o", "bogo", 2), ("i", "informational", 1)], "id string, offer_type string, duration int")
+    event = lambda k, person, kind, time, offer="o": (k, person, f" {kind.title()}", "{'offer id': '%s'}" % offer, time)
+    files = [[event(1, "a", "offer received", 0), event(2, "b", "offer received", 0), event(3, "c", "offer received", 1), event(4, "a", "offer received", 1, "i")],
+             [event(1, "a", "offer received", 0), event(5, "b", "offer completed", 48), event(6, "c", "offer completed", 60), event(7, None, "transaction", 97)],
+             [event(8, "a", "offer completed", 40), event(9, "d", "offer received", 120), event(10, "d", "transaction", 168), event(11, "e", "transaction", None)]]
+    sent = []
+    for part in files:
+        spark.createDataFrame(part, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        for _ in range(2):  # the second run finds nothing new
+            run_until_done(jobs.start_expired_offers(spark, source, portfolio, out, checkpoint))
+        sent.append(sorted((r.row_id, r.expires_at) for r in jobs.read_expired_offers(spark, out).collect()))
+    assert sent == [[], [(1, 48)], [(1, 48), (3, 49)]]
