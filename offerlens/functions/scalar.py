@@ -20,13 +20,17 @@ PAYLOAD_SCHEMA = "`offer id` STRING, `offer_id` STRING, `amount` DOUBLE, `reward
 DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# Unicode's white space, and the separators U+001C to U+001F, which also count as such around a number.
+WHITE_SPACE = "".join(map(chr, [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def coerce_numeric(c) -> Column:
-    """Text to double: trimmed, and anything that is not a finite number becomes null."""
-    text = F.trim(_col(c))
+    """Text to double: white space around it is ignored, and anything that is not a finite number becomes null."""
+    text = F.trim(_col(c), F.lit(WHITE_SPACE))
     x = F.when(text.rlike(DECIMAL), text.try_cast("double"))
     return F.when(F.abs(x) < F.lit(float("inf")), x)
 

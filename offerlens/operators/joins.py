@@ -96,6 +96,10 @@ def join_profiles(events: DataFrame, profiles: DataFrame, person: str = "person"
     return skew_safe_join(events, profiles, person, key, "left", detect_on=detect_on).drop(key)
 
 
-def attach_demographics(rollup: DataFrame, profiles: DataFrame, person: str = "person", key: str = "id") -> DataFrame:
-    """Add profile columns to a per-customer rollup (one row per rollup row and profile record)."""
-    return rollup.join(profiles, rollup[person] == profiles[key], "left").drop(key)
+def attach_demographics(rollup: DataFrame, profiles: DataFrame, person: str = "person", key: str = "id",
+                        how: str = "left") -> DataFrame:
+    """Add profile columns to a per-customer rollup (one row per rollup row and profile record).
+
+    An inner join leaves out customers without a profile record.
+    """
+    return rollup.join(profiles, rollup[person] == profiles[key], how).drop(key)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.operators.joins import bounded_broadcast
-from offerlens.operators.quantiles import exact_quantiles
+from offerlens.operators.quantiles import around, as_rows, between, counted_at_ranks, value_counts
 from offerlens.session import checkpointed
 
 
@@ -24,28 +24,33 @@ def collect_one(df: DataFrame, *aggs: Column) -> dict:
 def summary_stats(df: DataFrame, cols: list[str], with_nulls: bool = False) -> DataFrame:
     """One row per column: n, (nulls), mean, min, max, sample std, adjusted skew, exact median.
 
-    Only a few numbers per column reach the driver. Nulls are skipped.
+    ``df`` is read once, to count each column's values; all statistics follow
+    from the counts. Only a few numbers per column reach the driver. Nulls and
+    NaN are skipped, and counted as nulls.
     """
-    extra = []
-    for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        extra += [F.count(v).alias(f"n{i}"), F.sum(v.isNull().cast("long")).alias(f"z{i}"),
-                  F.avg(v).alias(f"m{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-                  F.stddev_samp(v).alias(f"sd{i}"), F.stddev_pop(v).alias(f"sp{i}"), F.skewness(v).alias(f"g{i}")]
-    medians, row = exact_quantiles(df, {c: F.col(c) for c in cols}, [0.5], extra=extra)
+    counts = value_counts(as_rows(df, {c: F.col(c) for c in cols}))
+    v, n = F.col("v"), F.col("n")
+    first = {r.c: r for r in counts.groupBy("c").agg(
+        F.coalesce(F.sum(F.when(v.isNotNull(), n)), F.lit(0)).alias("n"), F.coalesce(F.sum(F.when(v.isNull(), n)), F.lit(0)).alias("nulls"),
+        F.sum(v * n).alias("sum"), F.min("v").alias("min"), F.max("v").alias("max")).collect()}
+    means = {c: r["sum"] / r["n"] for c, r in first.items() if r["n"]}
+    away = v - F.coalesce(*[F.when(F.col("c") == c, F.lit(m)) for c, m in means.items()], F.lit(None).cast("double"))
+    moments = {r.c: r for r in counts.where(v.isNotNull()).groupBy("c").agg(
+        F.sum(n * away * away).alias("second"), F.sum(n * away * away * away).alias("third")).collect()}
+    _, middle = counted_at_ranks(counts, lambda size: around(size, 0.5))
     out = []
-    for i, c in enumerate(cols):
-        n = row[f"n{i}"] or 0
-        std = row[f"sd{i}"] if n >= 2 else None
-        if n < 3:
-            skew = None
-        elif row[f"sp{i}"] == 0:
-            skew = 0.0
-        else:
-            skew = row[f"g{i}"] * math.sqrt(n * (n - 1)) / (n - 2)
-        values = [c, n] + ([row[f"z{i}"] or 0] if with_nulls else []) + [
-            row[f"m{i}"], row[f"lo{i}"], row[f"hi{i}"], std, skew, medians[(c, 0.5)]]
-        out.append(tuple(values))
+    for c in cols:
+        size, nulls = (first[c]["n"], first[c]["nulls"]) if c in first else (0, 0)
+        row = [c, size, *([nulls] if with_nulls else [])]
+        if not size:
+            out.append((*row, *[None] * 6))
+            continue
+        second, third = moments[c].second, moments[c].third
+        skew = None
+        if size >= 3:
+            skew = 0.0 if first[c]["min"] == first[c]["max"] else third / size / (second / size) ** 1.5 * math.sqrt(size * (size - 1)) / (size - 2)
+        median = between(*(middle[c, rank] for rank in around(size, 0.5)), size, 0.5)
+        out.append((*row, means[c], first[c]["min"], first[c]["max"], math.sqrt(second / (size - 1)) if size > 1 else None, skew, median))
     schema = ("column_name string, n long, " + ("nulls long, " if with_nulls else "")
               + "mean double, min double, max double, std double, skew double, median double")
     return df.sparkSession.createDataFrame(out, schema)

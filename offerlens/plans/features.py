@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.operators.encode import fit_minmax, minmax_expr
-from offerlens.operators.joins import bounded_broadcast
+from offerlens.operators.joins import attach_demographics, bounded_broadcast
 from offerlens.operators.order import cut_off
 from offerlens.operators.stats import collect_one, pair_correlations
 from offerlens.plans.events import any_offer_key, cents, is_event, parsed_events
@@ -101,7 +101,7 @@ def unscaled_customer_rows(profile: DataFrame, portfolio: DataFrame, transcript:
         prof = prof.where(F.col("member_day").isNotNull())
     prof = prof.select("id", F.col("row_id").alias("profile_row_id"), "age", "income",
                        F.col("member_day").cast("double").alias("became_member_on"), *GENDER_FLAGS)
-    rows = per_person.join(prof, per_person.person == prof.id).drop("id")
+    rows = attach_demographics(per_person, prof, how="inner")
     return rows.select(*KEYS, *[F.col(c).cast("double").alias(c) for c in FEATURES],
                        (F.col("offers_completed") > 0).cast("double").alias(LABEL))
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.functions.scalar import list_literal_elements
+from offerlens.functions.scalar import list_literal_elements, parse_payload
 from offerlens.operators.encode import fit_minmax, minmax_expr
 from offerlens.operators.joins import bounded_broadcast
 from offerlens.plans.events import any_offer_key, is_event, parsed_events
@@ -85,7 +85,7 @@ def approx_distinct_customers_per_offer_from(transcript: DataFrame, rsd: float =
     HyperLogLog++ sketches merge map-side, so no event rows are shuffled and
     repeated rows need no deduplication for a distinct count.
     """
-    p = F.from_json("value", "`offer id` STRING", {"mode": "FAILFAST", "allowSingleQuotes": "true"})
+    p = parse_payload("value")
     ev = transcript.where((F.col("event") == "offer received") & F.col("person").isNotNull())
     ev = ev.select("person", p.getField("offer id").alias("offer_id")).where(F.col("offer_id").isNotNull())
     return ev.groupBy("offer_id").agg(F.approx_count_distinct("person", rsd).cast("long").alias("customers"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.scalar import clip, coerce_numeric, date_to_epoch
 from offerlens.operators.clean import gaussian_draw
 from offerlens.operators.encode import fit_minmax, minmax_expr
-from offerlens.operators.quantiles import exact_quantiles
+from offerlens.operators.quantiles import median_and_filled_quantiles
 from offerlens.operators.stats import summary_stats
 from offerlens.sources.tables import read_table
 
@@ -71,10 +71,9 @@ def fit_age(profile: DataFrame, seed: int = DEFAULT_SEED) -> ProfileFit:
 
 
 def fit_income(profile: DataFrame) -> ProfileFit:
-    """The exact median income, then the exact clamping quantiles with gaps filled by it."""
-    fit = replace(NO_FIT, income_median=exact_quantiles(profile, {"income": F.col("income")}, [0.5])["income", 0.5])
-    q = exact_quantiles(profile, {"income": _income1(fit)}, INCOME_QUANTILES)
-    return replace(fit, income_lo=q["income", INCOME_QUANTILES[0]], income_hi=q["income", INCOME_QUANTILES[1]])
+    """The exact median income, and the exact clamping quantiles with gaps filled by it."""
+    median, (lo, hi) = median_and_filled_quantiles(profile.select("income"), INCOME_QUANTILES)
+    return replace(NO_FIT, income_median=median, income_lo=lo, income_hi=hi)
 
 
 def fit_profile_cleaning(profile: DataFrame, seed: int = DEFAULT_SEED) -> ProfileFit:

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.scalar import coerce_numeric, date_to_epoch, parse_payload
 from offerlens.operators.encode import multi_hot, one_hot
-from offerlens.operators.joins import skew_safe_join
+from offerlens.operators.joins import attach_demographics, skew_safe_join
 from offerlens.plans import training
+from offerlens.plans.analytics import QUANTILE_PROBS, approx_income_quantiles_from
+from offerlens.plans.offers import approx_distinct_customers_per_offer_from
 from offerlens.session import output_dir
 from offerlens.sources.tables import read_tables
 
@@ -22,9 +24,9 @@ def test_values_that_differ_in_signs_get_flags_of_their_own(spark):
 
 
 def test_only_decimal_text_is_a_number(spark):
-    texts = ["47d", "47f", "0x1p3", "NaN", "Infinity", "1e999", "", " 47 ", "47.0", "-.5e1"]
+    texts = ["47d", "47f", "0x1p3", "NaN", "Infinity", "1e999", "", " 47 ", "\t47\r\n", "\u00a047\u2003", "4 7", "47.0", "-.5e1"]
     df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, x string")
-    assert [r.v for r in df.select("k", coerce_numeric("x").alias("v")).orderBy("k").collect()] == [None] * 7 + [47.0, 47.0, -5.0]
+    assert [r.v for r in df.select("k", coerce_numeric("x").alias("v")).orderBy("k").collect()] == [None] * 7 + [47.0, 47.0, 47.0, None, 47.0, -5.0]
 
 
 def test_an_impossible_date_fails(spark):
@@ -54,6 +56,25 @@ def test_payloads_are_read_as_literals(spark):
             spark.createDataFrame([(text,)], "v string").select(parse_payload("v")).collect()
 
 
+def test_payloads_with_nulls_count_towards_reach(spark):
+    df = spark.createDataFrame([("a", "offer received", "{'offer id': 'o', 'reward': None}"), ("b", "offer received", "{'offer id': 'o'}")],
+                               "person string, event string, value string")
+    assert [tuple(r) for r in approx_distinct_customers_per_offer_from(df).collect()] == [("o", 2)]
+
+
+def test_income_quantiles_without_incomes(spark):
+    got = approx_income_quantiles_from(spark.createDataFrame([(None,), (None,)], "income double")).collect()
+    assert [tuple(r) for r in got] == [(p, None) for p in QUANTILE_PROBS]
+
+
+@pytest.mark.parametrize("how,people", [("left", ["a", "a", "b"]), ("inner", ["a", "a"])])
+def test_demographics_of_every_record(spark, how, people):
+    rollup = spark.createDataFrame([("a", 1), ("b", 2)], "person string, n int")
+    profiles = spark.createDataFrame([("a", 30), ("a", 40), ("c", 50)], "id string, age int")
+    got = attach_demographics(rollup, profiles, how=how)
+    assert got.columns == ["person", "n", "age"] and sorted(r.person for r in got.collect()) == people
+
+
 def test_a_salted_join_refuses_to_invent_rows(spark):
     rows = spark.range(3)
     for how in ("full", "right"):

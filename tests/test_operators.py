@@ -169,6 +169,23 @@ def test_exact_quantiles_with_heavy_ties_match_brute_force(spark):
     assert exact_quantiles(df.where("x IS NULL"), {"x": F.col("x")}, [0.5])[("x", 0.5)] is None
 
 
+@pytest.mark.parametrize("size,gaps", [(1, 0), (1, 5), (2, 1), (7, 3), (8, 3), (50, 200), (301, 40), (300, 41)])
+def test_quantiles_of_a_column_filled_with_its_median(spark, size, gaps):
+    import random
+
+    import numpy as np
+
+    from offerlens.operators.quantiles import median_and_filled_quantiles
+    rnd = random.Random(size)
+    vals = [float(rnd.randint(0, size)) for _ in range(size)]
+    df = spark.createDataFrame([(v,) for v in [*vals, *[None] * gaps]], "income double")
+    probs = [0.0, 0.01, 0.3, 0.5, 0.7, 0.99, 1.0]
+    median, found = median_and_filled_quantiles(df, probs)
+    assert median == np.median(vals)
+    assert found == pytest.approx(np.quantile(vals + [median] * gaps, probs).tolist(), rel=1e-12)
+    assert median_and_filled_quantiles(df.where("income is null"), probs) == (None, [None] * 7)
+
+
 def test_exact_quantiles_over_many_ranges(spark):
     import random
 
