@@ -169,8 +169,8 @@ def _pairs_of(model: WordModel, parts: int, common: float):
                 place = (part % np.uint64(parts)).astype(np.uint32)[before]
                 often = np.flatnonzero((totals > common)[before])
                 place[often] = mixed_bits(part[before[often]] + part[codes[often]]) % np.uint64(parts)
-                # Pairs in the order of their words' hashes, whose first bytes then take little room.
-                ranked = np.argsort(words)
+                # Pairs in the order of their words' counts and, for equal ones, hashes: both then take little room.
+                ranked = np.lexsort((words, -totals))
                 rank = np.empty(len(words), np.uint64)
                 rank[ranked] = np.arange(len(words))
                 bits = np.uint64(len(words).bit_length())
@@ -188,9 +188,12 @@ def _pairs_of(model: WordModel, parts: int, common: float):
                     tokens = slice(first[a], first[b] if b < len(first) else len(new))
                     u, w = before[first[a:b]], after[first[a:b]]
                     heads = np.flatnonzero(np.append(True, u[1:] != u[:-1]))
+                    # Each following word goes once, however many pairs it is in.
+                    named, following = np.unique(rank[w], return_inverse=True)
+                    named = ranked[named]
                     out.append((int(place[first[a]]), batch, PAIRS, [
                         pack(words[u[heads]]), pack(totals[u[heads]]), pack(np.diff(np.append(heads, b - a)).astype(np.uint32)),
-                        pack(words[w] >> np.uint64(16)), pack(totals[w].astype(np.uint32)), pack(trained[a:b]), pack(size[a:b]),
+                        pack(words[named]), pack(totals[named]), pack(following.astype(np.uint32)), pack(trained[a:b]), pack(size[a:b]),
                         pack(text[tokens].astype(np.uint32))]))
                 yield _exchange(out)
     return send
@@ -204,20 +207,21 @@ def _scores_of(model: WordModel, common: float):
         if kind == TEXTS:
             return group
         batches, rows = group.column("batch").to_pylist(), group.column("data").to_pylist()
-        kinds = (np.uint64, np.int64, np.uint32, np.uint64, np.uint32, np.uint32, np.uint32)
-        heads, head_counts, runs, words, counts, trained, sizes = (
-            np.concatenate([unpack(r[k], t) for r in rows]) for k, t in enumerate(kinds))
+        column = lambda k, kind: np.concatenate([unpack(r[k], kind) for r in rows])
+        heads, head_counts, runs = column(0, np.uint64), column(1, np.int64), column(2, np.uint32)
+        words, counts = (np.concatenate([unpack(r[k], kind)[unpack(r[5], np.uint32)] for r in rows]) for k, kind in ((3, np.uint64), (4, np.int64)))
+        trained, sizes = column(6, np.uint32), column(7, np.uint32)
         history, distinct = pd.factorize(heads)
         before = np.zeros(len(distinct), np.int64)
         before[history] = head_counts
         history = np.repeat(history, runs)
-        pair, _ = pd.factorize(mixed_bits(words + distinct[history]))
+        pair, _ = pd.factorize(mixed_bits(words + mixed_bits(distinct)[history]))
         seen = np.bincount(pair, trained).astype(np.int64)
         one = np.zeros(len(seen), np.int64)
         one[pair] = np.arange(len(pair))
         factors = discounts(np.bincount(np.minimum(seen, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2].astype(float))
         share = factors[np.minimum(seen, DISCOUNTED + 1)] * seen / (before[history[one]] + 1)
-        alone = model.probability(counts[one].astype(np.int64))
+        alone = model.probability(counts[one])
         taken = np.bincount(history[one], share, len(distinct))
         covered = np.bincount(history[one], alone * (seen > 0), len(distinct))
         often = before > common
@@ -227,8 +231,8 @@ def _scores_of(model: WordModel, common: float):
         open_pairs = (seen == 0)[pair] & often[history]
         out, at = [], 0
         for batch, r in zip(batches, rows):
-            text = unpack(r[7], np.uint32)
-            own = slice(at, at + len(unpack(r[6], np.uint32)))
+            text = unpack(r[8], np.uint32)
+            own = slice(at, at + len(unpack(r[7], np.uint32)))
             at = own.stop
             out.append((0, batch, SUMS, [pack(np.bincount(text, np.repeat(logs[own], sizes[own])))]))
             left = np.repeat(open_pairs[own], sizes[own])
