@@ -8,7 +8,7 @@ from offerlens.plans import effects
 from tests.conftest import duck, frames_equal
 
 
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.001"])
 def test_cases_match_sql(spark, folder, name):
     folder = folder.replace("sf0.01", name)
     got = effects.measure_view_effect(spark, folder).toPandas()

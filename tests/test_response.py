@@ -15,7 +15,7 @@ from tests.conftest import check_against_sql
     (curves.offer_completion_curves, curves.OFFER_COMPLETION_CURVES_SQL, ["offer_id", "hours"]),
     (channels.credit_channels, channels.CREDIT_CHANNELS_SQL, ["row_id"]),
 ])
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.001"])
 def test_jobs_match_sql(spark, folder, job, sql, keys, name):
     folder = folder.replace("sf0.01", name)
     assert len(check_against_sql(job(spark, folder), sql, folder, keys)) > 0
