@@ -38,7 +38,7 @@ EXCHANGED = "part long, batch long, kind int, data array<binary>"
 
 def pack(values: np.ndarray) -> bytes:
     """An array in few bytes: bytes of equal rank lie together, where those of small numbers are all zero."""
-    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def unpack(data: bytes, dtype: type) -> np.ndarray:
@@ -149,7 +149,8 @@ def _exchange(rows: list[tuple]) -> pa.RecordBatch:
                                        pa.array(data, pa.list_(pa.binary()))], ["part", "batch", "kind", "data"])
 
 
-TEXTS, PAIRS, SUMS, COMMON, LEFT = range(5)  # kinds of exchanged rows
+TEXTS, PAIRS, SUMS, COMMON, HAVING = range(5)  # kinds of exchanged rows
+TIMES = [f"n{r}" for r in range(1, DISCOUNTED + 1)]
 
 
 def _pairs_of(model: WordModel, parts: int, common: float):
@@ -199,10 +200,15 @@ def _pairs_of(model: WordModel, parts: int, common: float):
     return send
 
 
-def _scores_of(model: WordModel, common: float):
-    """Counts and scores the pairs of one part; gives each batch its texts' sums."""
+def _counts_of(model: WordModel, common: float):
+    """Counts the pairs of one part.
 
-    def score(group: pa.Table) -> pa.Table:
+    What depends on the discounts, which all parts share, stays open: how many
+    of a text's pairs have each low count, and which pairs wait for their first
+    word's backoff weight. The weights of common words have pairs in all parts.
+    """
+
+    def count(group: pa.Table) -> pa.Table:
         kind = group.column("kind")[0].as_py()
         if kind == TEXTS:
             return group
@@ -219,34 +225,78 @@ def _scores_of(model: WordModel, common: float):
         seen = np.bincount(pair, trained).astype(np.int64)
         one = np.zeros(len(seen), np.int64)
         one[pair] = np.arange(len(pair))
-        factors = discounts(np.bincount(np.minimum(seen, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2].astype(float))
-        share = factors[np.minimum(seen, DISCOUNTED + 1)] * seen / (before[history[one]] + 1)
         alone = model.probability(counts[one])
-        taken = np.bincount(history[one], share, len(distinct))
+        times = np.stack([np.bincount(history[one[seen == r]], minlength=len(distinct)) for r in range(1, DISCOUNTED + 1)], 1).astype(np.uint32)
         covered = np.bincount(history[one], alone * (seen > 0), len(distinct))
         often = before > common
-        weight = np.where((before > 0) & ~often, backoff_weight(taken, covered), 1)
-        with np.errstate(divide="ignore"):
-            logs = np.log10(np.where(seen > 0, share, weight[history[one]] * alone))[pair]
-        open_pairs = (seen == 0)[pair] & often[history]
-        out, at = [], 0
+        logs = np.log10(np.where(seen > 0, seen / (before[history[one]] + 1), alone))[pair]
+        low = np.where(seen <= DISCOUNTED, seen, 0)[pair]
+        waits = (seen == 0)[pair] & (before > 0)[history]
+        having = np.bincount(np.minimum(seen, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
+        out, at = [(0, 0, HAVING, [pack(x) for x in having.reshape(-1, 1)])], 0
         for batch, r in zip(batches, rows):
             text = unpack(r[8], np.uint32)
             own = slice(at, at + len(unpack(r[7], np.uint32)))
             at = own.stop
-            out.append((0, batch, SUMS, [pack(np.bincount(text, np.repeat(logs[own], sizes[own])))]))
-            left = np.repeat(open_pairs[own], sizes[own])
-            if left.any():
-                out.append((0, batch, LEFT, [pack(text[left]), pack(np.repeat(distinct[history[own]], sizes[own])[left])]))
+            each = lambda values: np.repeat(values[own], sizes[own])
+            of_low, left, head = each(low), each(waits), each(history)
+            lows = np.bincount(text[of_low > 0].astype(np.int64) * DISCOUNTED + of_low[of_low > 0] - 1, minlength=DISCOUNTED * (int(text.max()) + 1))
+            shared, rare = left & often[head], left & ~often[head]
+            used, weight = np.unique(head[rare], return_inverse=True)
+            out.append((0, batch, SUMS, [pack(np.bincount(text, each(logs))), pack(lows.astype(np.uint32)), pack(text[rare]), pack(weight.astype(np.uint32)),
+                                         pack(before[used]), pack(covered[used]), pack(times[used].ravel()), pack(text[shared]), pack(distinct[head[shared]])]))
         if often.any():
-            out.append((0, 0, COMMON, [pack(distinct[often]), pack(taken[often]), pack(covered[often])]))
+            out.append((0, 0, COMMON, [pack(distinct[often]), pack(before[often]), pack(covered[often]), *map(pack, times[often].T.astype(np.int64))]))
         return pa.Table.from_batches([_exchange(out)])
-    return score
+    return count
+
 
+def _numbers(scored: DataFrame, kind: int, columns: dict[str, type]) -> DataFrame:
+    """The exchanged rows of one kind as a table of numbers."""
+
+    def read(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows:
+            for data in row.column(0).to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array(unpack(x, t)) for x, t in zip(data, columns.values())], list(columns))
+
+    schema = ", ".join(f"{name} {'double' if t is float else 'long'}" for name, t in columns.items())
+    return scored.where(F.col("kind") == kind).select("data").mapInArrow(read, schema)
+
+
+def _waiting(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The common words whose backoff weights a batch waits for."""
+    for row in rows:
+        for batch, data in zip(row.column(0).to_pylist(), row.column(1).to_pylist()):
+            words = np.unique(unpack(data[8], np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), batch)), pa.array(words)], ["batch", "word"])
 
-def backoff_weight(taken: np.ndarray, covered: np.ndarray) -> np.ndarray:
-    """What seen words leave of a predecessor's probability, over what unseen words have by themselves."""
-    return (1 - taken) / np.maximum(1 - covered, 1e-300)
+
+def backoff_weight(factors: np.ndarray, before: np.ndarray, covered: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """What seen words leave of a predecessor's probability, over what unseen words have by themselves.
+
+    ``before`` is the predecessor's count, ``times`` how many words followed it
+    once, twice and so on, and ``covered`` their probability as single words.
+    """
+    r = np.arange(1, DISCOUNTED + 1)
+    taken = before - times.reshape(-1, DISCOUNTED) @ (r * (1 - factors[1:-1]))
+    return (1 - taken / (before + 1)) / np.maximum(1 - covered, 1e-300)
+
+
+def _settled(factors: np.ndarray):
+    """Applies the discounts to each part's sums; what waits for the weights of common words stays open."""
+
+    def settle(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows:
+            for batch, kind, data in zip(*(row.column(k).to_pylist() for k in range(3))):
+                if kind == SUMS:
+                    sums, before, covered = unpack(data[0], float), unpack(data[4], np.int64), unpack(data[5], float)
+                    sums += unpack(data[1], np.uint32).reshape(-1, DISCOUNTED) @ np.log10(factors[1:-1])
+                    weights = np.log10(backoff_weight(factors, before, covered, unpack(data[6], np.uint32)))
+                    sums += np.bincount(unpack(data[2], np.uint32), weights[unpack(data[3], np.uint32)], len(sums))
+                    data = [pack(sums), *data[7:]]
+                yield pa.RecordBatch.from_arrays([pa.array([batch]), pa.array([kind], pa.int32()), pa.array([data], pa.list_(pa.binary()))],
+                                                 ["batch", "kind", "data"])
+    return settle
 
 
 def katz_scores(df: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", parts: int | None = None,
@@ -261,9 +311,9 @@ def katz_scores(df: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     out; an empty table gives no rows. Ids are integers.
 
     ``parts`` is the number of parts of the pair table (default: by the number
-    of tokens); each has discounts of its own, from all its pairs. The pairs of
-    words that occur more than ``common`` times are spread over all parts
-    (default: an eighth of a part's mean share, so that such words are few).
+    of tokens). The pairs of words that occur more than ``common`` times are
+    spread over all parts (default: an eighth of a part's mean share). Neither
+    changes a score.
     """
     spark = df.sparkSession
     none = -(1 << 63)
@@ -279,30 +329,32 @@ def katz_scores(df: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     common = common or max(1000, stats[0] / (8 * parts))
     send = _pairs_of(model, parts, common)
     scored = saved(batches.join(counted, "batch").select("batch", "data", "totals").mapInArrow(send, EXCHANGED)
-                   .groupBy("part").applyInArrow(_scores_of(model, common), EXCHANGED))
-    sums: dict[int, np.ndarray] = {}
-    for row in scored.where(F.col("kind") == COMMON).select("data").toLocalIterator():
-        for word, *values in zip(unpack(row.data[0], np.uint64).tolist(), unpack(row.data[1], float), unpack(row.data[2], float)):
-            sums[word] = sums.get(word, 0) + np.array(values)
-    weights = pd.Series({word: float(np.log10(backoff_weight(*x))) for word, x in sums.items()}, dtype=float)
-    weights.index = weights.index.astype(np.uint64)
+                   .groupBy("part").applyInArrow(_counts_of(model, common), EXCHANGED))
+    having = [f"n{r}" for r in range(1, DISCOUNTED + 2)]
+    pairs = _numbers(scored, HAVING, dict.fromkeys(having, np.int64)).agg(*[F.coalesce(F.sum(n), F.lit(0)) for n in having]).first()
+    factors = discounts(np.array(pairs, float))
+    shared = (_numbers(scored, COMMON, {"word": np.int64, "before": np.int64, "covered": float} | dict.fromkeys(TIMES, np.int64))
+              .groupBy("word").agg(F.max("before").alias("before"), F.sum("covered").alias("covered"), *[F.sum(n).alias(n) for n in TIMES]))
+    weights = scored.where(F.col("kind") == SUMS).select("batch", "data").mapInArrow(_waiting, "batch long, word long").distinct().join(shared, "word")
     total = stats[0]
 
-    def finish(group: pa.Table) -> pa.Table:
-        by_kind: dict[int, list[list[bytes]]] = {}
+    def finish(group: pa.Table, weights: pa.Table) -> pa.Table:
+        by_kind: dict[int, list[list[bytes]]] = {TEXTS: [], SUMS: []}
         for kind, data in zip(group.column("kind").to_pylist(), group.column("data").to_pylist()):
-            by_kind.setdefault(kind, []).append(data)
+            by_kind[kind].append(data)
         ids, sizes, known, base = (unpack(x, t) for x, t in zip(by_kind[TEXTS][0], (np.int64, np.uint32, np.int64, float)))
+        numbers = {name: weights.column(name).to_numpy() for name in ("word", "before", "covered", *TIMES)}
+        logs = pd.Series(np.log10(backoff_weight(factors, numbers["before"], numbers["covered"], np.stack([numbers[n] for n in TIMES], 1))), numbers["word"])
         score = np.zeros(len(ids))
-        for (data,) in by_kind.get(SUMS, []):
-            own = unpack(data, float)
+        for sums, text, word in by_kind[SUMS]:
+            own = unpack(sums, float)
             score[:len(own)] += own
-        for text, word in by_kind.get(LEFT, []):
-            score += np.bincount(unpack(text, np.uint32), weights.reindex(unpack(word, np.uint64)).to_numpy(), len(ids))
+            score += np.bincount(unpack(text, np.uint32), logs.reindex(unpack(word, np.int64)).to_numpy(), len(ids))
         return pa.table({"id": ids, "n_tokens": sizes.astype(np.int64), "n_known": known, "train_tokens": np.full(len(ids), total, np.int64),
                          "base_score": base, "score": score})
 
-    out = scored.where(F.col("kind") != COMMON).groupBy("batch").applyInArrow(
+    texts = scored.where(F.col("kind").isin(TEXTS, SUMS)).select("batch", "kind", "data").mapInArrow(_settled(factors), "batch long, kind int, data array<binary>")
+    out = texts.groupBy("batch").cogroup(weights.groupBy("batch")).applyInArrow(
         finish, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return out.withColumn("id", F.when(F.col("id") != none, F.col("id")))
 

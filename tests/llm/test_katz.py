@@ -12,7 +12,7 @@ from offerlens.llm import katz
 
 
 def plain_scores(rows: list[tuple]) -> dict:
-    """The same model, one token at a time; its pair table has one part."""
+    """The same model, one token at a time."""
     texts = {key: [*(text or "").lower().split(), ""] for key, text, _ in rows}
     train = [texts[key] for key, _, learn in rows if learn]
     words = Counter(w for t in train for w in t)
@@ -40,15 +40,15 @@ def plain_scores(rows: list[tuple]) -> dict:
             for key, t in texts.items()}
 
 
-@pytest.mark.parametrize("common", [1000, 5])
-def test_scores_against_plain_model(spark, common):
+@pytest.mark.parametrize(("parts", "common"), [(1, 1000), (1, 5), (7, 1000), (7, 5)])
+def test_scores_against_plain_model(spark, parts, common):
     rng = random.Random(8)
     vocabulary = [f"Wé{k}" for k in range(60)]  # made up
     rows = [(k, " ".join(rng.choices(vocabulary, [1 / (i + 1) for i in range(60)], k=rng.randint(0, 40))), k % 4 > 0) for k in range(120)]
     rows += [(200, None, True), (201, "", False), (202, "unknown words only", False), (203, "a " * 3000, False)]
     df = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, learn boolean, score string").repartition(3)
     want = plain_scores(rows)
-    got = {r.id: r for r in katz.katz_scores(df, F.col("learn"), parts=1, common=common).collect()}
+    got = {r.id: r for r in katz.katz_scores(df, F.col("learn"), parts=parts, common=common).collect()}
     assert set(got) == set(want)
     for key, (tokens, known, base, score) in want.items():
         r = got[key]
