@@ -4,6 +4,7 @@ so later stages start from the written data rather than from the lineage."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -19,7 +20,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A written Parquet table with the columns ``schema``; empty as long as no write to ``path`` has finished."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)

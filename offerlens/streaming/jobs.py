@@ -209,18 +209,33 @@ def read_expired_offers(spark: SparkSession, out: str) -> DataFrame:
 
 # Stateful rollups ----------------------------------------------------------------------------------
 
-def _put(changed: DataFrame, path: str, batch_id: int) -> None:
+SNAPSHOT_EVERY = 20  # batches
+
+
+def _put(changed: DataFrame, path: str, batch_id: int, *keys: str) -> None:
     """Write a batch's changed rows beside those of earlier batches.
 
     Nothing earlier is touched, so a crash loses nothing, and a batch that
-    runs again replaces only its own rows.
+    runs again replaces only its own rows. Now and then the latest row of every
+    key is written beside them as a snapshot. Batches up to the last snapshot
+    aren't read any more, so reading doesn't slow down as batches add up.
     """
-    _overwrite_partitions(changed.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
-
-
-def _latest(spark: SparkSession, path: str, *keys: str) -> DataFrame:
-    """The row that the latest batch wrote for each key."""
-    rows = spark.read.parquet(path)
+    changed = changed.withColumn("batch_id", F.lit(batch_id))
+    _overwrite_partitions(changed, path, ["batch_id"])
+    if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+        whole = _latest(changed.sparkSession, path, *keys, schema=changed.schema, upto=batch_id)
+        _overwrite_partitions(whole.withColumn("batch_id", F.lit(batch_id)), f"{path}_snapshots", ["batch_id"])
+
+
+def _latest(spark: SparkSession, path: str, *keys: str, schema=None, upto: int | None = None) -> DataFrame:
+    """The row that the latest batch wrote for each key, from the last snapshot and the batches since."""
+    rows = read_or_empty(spark, path, schema) if schema else spark.read.parquet(path)
+    snapshots = read_or_empty(spark, f"{path}_snapshots", rows.schema)
+    if upto is not None:
+        rows, snapshots = rows.where(F.col("batch_id") <= upto), snapshots.where(F.col("batch_id") < upto)
+    base = snapshots.agg(F.max("batch_id")).first()[0]
+    if base is not None:
+        rows = rows.where(F.col("batch_id") > base).unionByName(snapshots.where(F.col("batch_id") == base))
     last = F.max_by(F.struct(*[c for c in rows.columns if c not in (*keys, "batch_id")]), "batch_id")
     return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 
@@ -258,7 +273,7 @@ def start_customer_rollup(spark: SparkSession, source: str, portfolio: DataFrame
         F.sum(F.when(F.col("event") == "transaction", cents(F.col("amount")))).alias("spend"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _put(batch, f"{out}/rollup", batch_id)
+        _put(batch, f"{out}/rollup", batch_id, "person")
 
     writer = (sums.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
@@ -300,7 +315,7 @@ def start_score_monitor(spark: SparkSession, source: str, out: str, checkpoint:
         F.sum((usable & (logit > 0)).cast("long")).alias("positive"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _put(batch, f"{out}/monitor", batch_id)
+        _put(batch, f"{out}/monitor", batch_id, "model_version", "day")
 
     writer = (sums.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -84,6 +84,22 @@ def test_a_batch_that_runs_again_after_a_crash_loses_nothing(spark, tmp_path):
     assert {r.person: r.n for r in _latest(spark, path, "person").collect()} == {"a": 1, "b": 2, "c": 1}
 
 
+def test_snapshots_replace_the_batches_before_them(spark, tmp_path, monkeypatch):
+    from offerlens.streaming import jobs
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    path = str(tmp_path / "rollup")
+    want = {}
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):  # two batches run again
+        changed = {f"p{k}": batch_id for k in range(batch_id % 3, 6, 2)} | {f"only{batch_id}": batch_id}
+        jobs._put(spark.createDataFrame(list(changed.items()), "person string, n int"), path, batch_id, "person")
+        want |= changed
+        assert {r.person: r.n for r in jobs._latest(spark, path, "person").collect()} == want
+    for file in (tmp_path / "rollup" / "batch_id=0").glob("*.parquet"):
+        file.write_bytes(b"no longer read")
+    held = jobs._latest(spark, path, "person", schema="person string, n int, batch_id int")
+    assert {r.person: r.n for r in held.collect()} == want
+
+
 def test_state_that_was_never_finished_is_empty(spark, tmp_path):
     """A first batch without rows, and folders that a stop in the first write leaves behind."""
     state = OrderedBatch(str(tmp_path / "state"))
