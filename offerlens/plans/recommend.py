@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Interaction, VectorAssembler
@@ -20,6 +22,7 @@ from offerlens.sources.tables import read_tables
 
 OFFERS_EACH = 3
 PENALTY = 0.1  # on squared coefficients of scaled inputs
+OFFER_EVENTS = ("received", "viewed", "completed")
 HISTORY = ["spend_rate", "completion_rate", "view_rate"]
 TRAITS = ["age", "income", "member_day", *GENDER_FLAGS]
 
@@ -32,21 +35,38 @@ def _known_customers(profile: DataFrame, transcript: DataFrame) -> DataFrame:
     record = F.min_by(F.struct(*TRAITS), "row_id")
     people = cleaned_profile_values(profile).where(F.col("id").isNotNull()).groupBy(F.col("id").alias("person")).agg(record.alias("r"))
     people = people.select("person", "r.*", F.lit(1.0).alias("known"))
-    for event in ("received", "viewed", "completed"):
+    for event in OFFER_EVENTS:
         people = people.join(offer_hours(transcript, f"offer {event}", any_offer_key()).withColumnRenamed("hours", event), "person", "full")
     return people.join(hourly_spend(transcript), "person", "full").fillna(0.0, [*TRAITS, "known"])
 
 
 def _history(hour: Column) -> list[Column]:
-    """What was known of a customer before ``hour``: spend a day and shares of offers completed and viewed."""
+    """What was known of a customer before ``hour``, from their sums until then: spend a day and shares of offers completed and viewed."""
+    rates = [F.log1p(F.greatest("cents", F.lit(0)) * 0.24 / (hour + 24)),
+             (F.col("completed") + 1) / (F.col("received") + 2), (F.col("viewed") + 1) / (F.col("received") + 2)]
+    return [rate.cast("double").alias(name) for rate, name in zip(rates, HISTORY)]
 
-    def before(hours: str) -> Column:
-        return F.coalesce(F.size(F.filter(hours, lambda x: x.hour < hour)), F.lit(0))
 
-    spent = F.aggregate(F.filter("spend", lambda x: x.hour < hour), F.lit(0).cast("long"), lambda a, x: a + F.coalesce(x.cents, F.lit(0)))
-    rates = [F.log1p(F.greatest(F.coalesce(spent, F.lit(0)), F.lit(0)) * 0.24 / (hour + 24)),
-             (before("completed") + 1) / (before("received") + 2), (before("viewed") + 1) / (before("received") + 2)]
-    return [rate.cast("double").alias(name) for rate, name in zip(rates, HISTORY)]
+def _until_last_hour() -> list[Column]:
+    """A customer's sums over the whole campaign, from their lists."""
+    seen = {c: F.filter(c, lambda x: x.hour <= LAST_HOUR) for c in (*OFFER_EVENTS, "spend")}
+    cents = F.aggregate(seen["spend"], F.lit(0).cast("long"), lambda total, x: total + F.coalesce(x.cents, F.lit(0)))
+    return [*[F.coalesce(F.array_size(seen[c]), F.lit(0)).alias(c) for c in OFFER_EVENTS], F.coalesce(cents, F.lit(0)).alias("cents")]
+
+
+def _receipts(customers: DataFrame) -> DataFrame:
+    """Each received offer with its customer's sums from before that hour, and whether they completed it at that hour or later.
+
+    Lists are taken apart into short rows first: a busy shared account has
+    thousands of receipts, and none of them should carry its lists along.
+    """
+    rows = [customers.select("person", F.inline(kind)).withColumn(kind, F.lit(1)) for kind in OFFER_EVENTS]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [*rows, customers.select("person", F.inline("spend"))])
+    earlier = Window.partitionBy("person").orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
+    last = F.max(F.when(F.col("completed") == 1, F.col("hour"))).over(Window.partitionBy("person", "offer_id"))
+    sums = [F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in (*OFFER_EVENTS, "cents")]
+    return (rows.repartition("person").select("person", "offer_id", "hour", (F.col("received") == 1).alias("sent"), last.alias("last"), *sums).where("sent")
+            .select("person", "offer_id", *_history(F.col("hour")), F.coalesce(F.col("last") >= F.col("hour"), F.lit(False)).cast("double").alias("success")))
 
 
 def recommend_offers_from(profile: DataFrame, portfolio: DataFrame, transcript: DataFrame, out: str, each: int = OFFERS_EACH, penalty: float = PENALTY) -> DataFrame:
@@ -62,13 +82,11 @@ def recommend_offers_from(profile: DataFrame, portfolio: DataFrame, transcript:
     """
     catalogue = [r.id for r in portfolio.where("offer_type != 'informational'").select("id").distinct().orderBy("id").collect()]
     customers = checkpointed(_known_customers(profile, transcript))
-    columns = ["person", "offer_id", *TRAITS, "known", *HISTORY]
-    is_sent = F.exists("completed", lambda x: (x.offer_id == F.col("offer_id")) & (x.hour >= F.col("hour")))
-    receipts = checkpointed(
-        customers.select("*", F.inline("received")).where(F.col("offer_id").isin(catalogue))
-        .select("*", *_history(F.col("hour"))).select(*columns, F.coalesce(is_sent, F.lit(False)).cast("double").alias("success")))
-    following = (customers.where("known = 1").withColumn("offer_id", F.explode(F.lit(catalogue).cast("array<string>")))
-                 .select("*", *_history(F.lit(LAST_HOUR + 1))).select(*columns))
+    traits = customers.select("person", *TRAITS, "known")
+    receipts = checkpointed(_receipts(customers).where(F.col("offer_id").isin(catalogue)).join(traits, "person"))
+    following = (customers.where("known = 1").select("person", *TRAITS, "known", *_until_last_hour())
+                 .select("person", *TRAITS, "known", *_history(F.lit(LAST_HOUR + 1)))
+                 .withColumn("offer_id", F.explode(F.lit(catalogue).cast("array<string>"))))
     held_out = F.pmod(F.xxhash64("person"), F.lit(5)) == 0
     train = receipts.where(~held_out)
 
