@@ -91,6 +91,19 @@ def test_reloaded_model_refuses_missing_column(spark, tmp_path):
         score(loaded, df.drop("x2"), ["person"]).collect()
 
 
+def test_a_round_is_saved_by_one_task(spark, tmp_path):
+    model = train_classifier(_separable(spark, 50), ["x1", "x2"], TrainConfig(hidden=(3,)), max_iter=2)
+    run, context = TR.Run(str(tmp_path / "r")), spark.sparkContext
+    context.setJobGroup("save", "save a round")
+    TR._save_round(spark, run, model, 1, TR.PlateauSchedule(None), [{"round": 1}])
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(k) for job in tracker.getJobIdsForGroup("save") for k in tracker.getJobInfo(job).stageIds]
+    assert [stage.numTasks for stage in stages] == [1]
+    state = TR._last_round(spark, run)
+    assert state["history"] == [{"round": 1}] and state["weights"] == list(model.stages[-1].weights.toArray())
+
+
 def test_plateau_schedule_halves_rate():
     from offerlens.operators.model import PlateauSchedule
     s = PlateauSchedule(lr=0.1, patience=3)
