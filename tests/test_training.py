@@ -1,3 +1,5 @@
+import threading
+
 import pytest
 
 from offerlens.operators.model import TrainConfig, score, train_classifier
@@ -133,6 +135,17 @@ def test_each_round_takes_steps_of_the_recorded_rate(spark, tmp_path, monkeypatc
     assert [m.stages[-1].getStepSize() for m in used] == rates and rates[-1] < 0.05
 
 
+def test_the_next_round_trains_while_one_is_evaluated(spark, tmp_path, monkeypatch):
+    df, begun, overlapped = _separable(spark, 100), [threading.Event() for _ in range(3)], []
+    fit, evaluate, rounds = TR.fit_vectors, TR.evaluate_round, iter(begun)
+    monkeypatch.setattr(TR, "fit_vectors", lambda *args: next(rounds).set() or fit(*args))
+    monkeypatch.setattr(TR, "evaluate_round", lambda *args: overlapped.append(begun[min(len(overlapped) + 1, 2)].wait(20)) or evaluate(*args))
+    run = TR.Run(str(tmp_path / "r"))
+    _, history = TR.train_with_validation(df, df, ["x1", "x2"], TrainConfig(hidden=(4,), rounds=3, iters_per_round=2), run)
+    assert overlapped == [True] * 3
+    assert [h["round"] for h in history] == [1, 2, 3] and TR._last_round(spark, run)["history"] == history
+
+
 def test_a_run_stopped_after_its_last_round_gives_that_model(spark, tmp_path):
     df = _separable(spark, 100)
     cfg = TrainConfig(hidden=(4,), rounds=2, iters_per_round=3)
